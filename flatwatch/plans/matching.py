@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from flatwatch.functions.text import fold
 from flatwatch.operators import cleaning, matching, quality, trackers
-from flatwatch.plans.common import REPORT_AS_OF, in_window
+from flatwatch.functions.timeframe import in_window
+from flatwatch.plans.common import REPORT_AS_OF
 from flatwatch.schemas import MATCH_SCHEMA
 from flatwatch.session import run_dir, shared_dir
 from flatwatch.sources.store import read_or_none, replace_table, write_table
