@@ -30,10 +30,13 @@ BOUND_DEFAULTS = [
 ]
 BOUND_COLUMNS = [c for c, _ in BOUND_DEFAULTS]
 
-_EMPTY = F.array().cast("array<string>")
 _PARSED = "_prefs"
 
 
+def _empty() -> Column:
+    return F.array().cast("array<string>")
+
+
 def _kind(v: Column) -> Column:
     """JSON type name of a variant value: OBJECT, ARRAY, STRING, BOOLEAN, VOID, ..."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
@@ -55,7 +58,7 @@ def _list(key: str) -> tuple[Column, Column]:
         F.try_variant_get(item, "$", "array<variant>"),
         lambda e: F.when(_kind(e) == "STRING", F.variant_get(e, "$", "string")).otherwise(F.to_json(e)),
     )
-    values = F.when(_is_object() & is_list, as_text).otherwise(_EMPTY)
+    values = F.when(_is_object() & is_list, as_text).otherwise(_empty())
     return values, _is_object() & item.isNotNull() & ~is_list
 
 
