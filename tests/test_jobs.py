@@ -14,6 +14,8 @@ from flatwatch.operators import alerts
 from flatwatch.plans import alerts as alert_jobs
 from flatwatch.operators import reports
 from flatwatch.plans import extraction, ingest, matching
+from flatwatch.plans import quality as quality_jobs
+from flatwatch.plans import reports as report_jobs
 from flatwatch.sources.listing_store import ListingStore
 from flatwatch.sources.tables import SchemaMismatch, Tables, read_declared
 from flatwatch.schemas import TABLES
@@ -91,3 +93,34 @@ def test_streams_equal_batch_and_replay_adds_nothing(spark, smoke_dir):
               alerts.unsent_pairs(matching.tracker_matches(t), t.raw_ads, t.notifications).collect()}
     assert pairs == expect
     assert {tuple(r) for r in streams.stream_tracker_alerts(spark, smoke_dir, store=s3).collect()} == pairs
+
+
+SQL_CHECKS = {
+    "active_listings": (matching, "active_listings", lambda s, d: matching.active_listings(s, d)),
+    "enriched_listings": (matching, "enriched_listings", lambda s, d: matching.enrich_listings(s, d)),
+    "pending_listings": (matching, "pending_listings", lambda s, d: extraction.pending_listings(s, d)),
+    "listing_details": (matching, "listing_details", lambda s, d: alert_jobs.listing_details(s, d)),
+    "tracker_recipients": (matching, "tracker_recipients", lambda s, d: alert_jobs.tracker_recipients(s, d)),
+    "route_by_domain": (matching, "route_by_domain", lambda s, d: alert_jobs.route_by_domain(s, d)),
+    "listings_by_portal": (matching, "listings_by_portal", lambda s, d: report_jobs.listings_by_portal(s, d)),
+    "trackers_notified": (matching, "trackers_notified", lambda s, d: report_jobs.trackers_notified(s, d)),
+    "notifications_sent": (matching, "notifications_sent", lambda s, d: report_jobs.notifications_sent(s, d)),
+    "recent_runs": (matching, "recent_runs", lambda s, d: report_jobs.recent_runs(s, d)),
+    "failed_runs": (matching, "failed_runs", lambda s, d: report_jobs.failed_runs(s, d)),
+    "run_history": (matching, "run_history", lambda s, d: report_jobs.load_run_history(s, d)),
+    "results_by_layer": (matching, "results_by_layer", lambda s, d: report_jobs.results_by_layer(s, d)),
+    "orphan_keys": (matching, "orphan_keys", lambda s, d: quality_jobs.check_relationships(s, d)),
+}
+
+
+def _norm(row):
+    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+
+@pytest.mark.parametrize("name", sorted(SQL_CHECKS))
+def test_query_equals_its_sql(spark, small_dir, name):
+    module, sql_name, run = SQL_CHECKS[name]
+    sql = (Path(module.__file__).parent / f"{sql_name}.sql").read_text()
+    got = Counter(_norm(r) for r in run(spark, small_dir).collect())
+    exp = Counter(_norm(r) for r in _duck(small_dir).execute(sql).fetchall())
+    assert got == exp
