@@ -110,6 +110,10 @@ SQL_CHECKS = {
     "run_history": (matching, "run_history", lambda s, d: report_jobs.load_run_history(s, d)),
     "results_by_layer": (matching, "results_by_layer", lambda s, d: report_jobs.results_by_layer(s, d)),
     "orphan_keys": (matching, "orphan_keys", lambda s, d: quality_jobs.check_relationships(s, d)),
+    "unsent_matches": (matching, "unsent_matches", lambda s, d: alert_jobs.unsent_matches(s, d)),
+    "verification_queue": (matching, "verification_queue", lambda s, d: alert_jobs.verification_queue(s, d)),
+    "listing_titles": (matching, "listing_titles", lambda s, d: alert_jobs.listing_titles(s, d)),
+    "dedup_listings": (matching, "dedup_listings", lambda s, d: matching.dedup_listings(s, d)),
 }
 
 
