@@ -1,6 +1,6 @@
 """Offline, rule-based attribute extraction from listing text.
 
-A stand-in for the language model with the same output contract: the 34
+A stand-in for the language model with the same output shape: the 34
 typed attributes, NULL when the text does not mention them, price 0 when the
 price is on request, currency CZK for ``Kč`` or no currency.  Every rule is a
 regular expression evaluated by Spark, so extraction runs in the JVM over

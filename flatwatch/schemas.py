@@ -1,4 +1,4 @@
-"""Declared schemas of the stored tables and of the attribute contract.
+"""Declared schemas of the stored tables and of the attribute specification.
 
 Every scan goes through these schemas, so a file whose columns drift is
 rejected instead of being read loosely.  The attribute field list is the one
