@@ -55,16 +55,18 @@ def repeated_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame
     constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("texts")).filter(
         (F.col("texts") >= least_texts) & (F.col("token") != FIELD)).select("leaf", "place", "token", F.lit(1).alias("fixed"))
     place = F.struct("place", F.when(F.col("fixed") == 1, F.col("token")).otherwise(FIELD).alias("token"))
-    templates = tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("leaf", "line").agg(
+    templates = scratch.write(tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("leaf", "line").agg(
         F.array_join(F.array_sort(F.collect_list(place)).getField("token"), " ").alias("template"),
-        (F.count("fixed") / F.count("*")).alias("constant")).filter(F.col("constant") >= LEAST_CONSTANT)
+        (F.count("fixed") / F.count("*")).alias("constant")).filter(F.col("constant") >= LEAST_CONSTANT), "line-kinds")
 
     parsed = scratch.write(held.join(templates, ["leaf", "line"]).select(
         F.xxhash64("leaf", "template").alias("template"), "copy", "doc_id", "text_key", "line_no"), "templates")
     spread = parsed.select("template", "copy").distinct().groupBy("template").count().filter(
         F.col("count") >= least_texts).select("template")
     first = parsed.groupBy("template").agg(F.min(F.struct("doc_id", "text_key", "line_no")).alias("first"))
-    again = parsed.join(spread.join(first, "template"), "template").filter(
+    # Written before the join, so that Spark can split the lines of a frequent template.
+    recurring = scratch.write(spread.join(first, "template"), "recurring")
+    again = parsed.join(recurring, "template").filter(
         (F.col("text_key") != F.col("first.text_key")) | (F.col("line_no") != F.col("first.line_no")))
     return again.select("text_key", "line_no")
 

@@ -158,18 +158,19 @@ def cut(text: bytes, ranges: np.ndarray, length: int) -> tuple[int, int, bytes]:
 def repeated_starts(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """(doc, start, count): starts of every string of ``length`` bytes that also starts elsewhere."""
     runs = scratch.write(anchored_runs(docs, length), "runs")
-    anchors = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Sums are written before they are joined, so that Spark can split a frequent anchor's or name's rows.
+    anchors = scratch.write(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
     shared = scratch.write(runs.join(anchors, "anchor", "left_semi"), "shared-anchors")
     scratch.remove("runs")
     kinds = scratch.write(shared.groupBy("anchor", "covered").agg(
         F.count("*").alias("runs"), F.min(F.struct("doc", "start", "count")).alias("first")), "kinds")
     whole = shared.join(kinds.filter("runs > 1"), ["anchor", "covered"], "left_semi").select("doc", "start", "count")
-    varied = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    varied = scratch.write(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "varied")
     open_runs = kinds.join(varied, "anchor", "left_semi").select("first.*").groupBy("doc").agg(
         F.collect_list(F.struct("start", "count")).alias("ranges"))
     positions = scratch.write(packed(docs).join(open_runs, "doc").mapInArrow(
         _position_names(length), "doc long, start int, name long"), "positions")
-    again = positions.groupBy("name").count().filter("count > 1")
+    again = scratch.write(positions.groupBy("name").count().filter("count > 1").select("name"), "again")
     single = positions.join(again, "name", "left_semi").select("doc", "start", F.lit(1).alias("count"))
     return whole.union(single)
 

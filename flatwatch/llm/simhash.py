@@ -164,7 +164,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     grouped = distinct.join(joined.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp"))
     ids = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = grouped.select("fp", "component").join(ids, "component").select("fp", "component_id")
+    # Written before the join, so that Spark can split the rows of a fingerprint that many copies share.
+    members = write_table(grouped.select("fp", "component").join(ids, "component").select("fp", "component_id"),
+                          run_dir(spark, "simhash-members"))
     return marked.join(members, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
