@@ -47,20 +47,22 @@ def repeated_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame
 
     full = scratch.write(lines.select("leaf", "copy").distinct().groupBy("leaf").count()
                          .filter(F.col("count") >= least_texts).select("leaf"), "leaves")
-    held = scratch.write(lines.join(full, "leaf").select(
-        "doc_id", "text_key", "copy", "line_no", "leaf", _masked("line").alias("line")), "lines")
+    held = scratch.write(lines.join(full, "leaf").withColumn("line", _masked("line")).select(
+        "doc_id", "text_key", "copy", "line_no", F.xxhash64("leaf", "line").alias("kind"), "leaf", "line"), "lines")
 
-    kinds = held.select("leaf", "line", "copy").distinct().groupBy("leaf", "line").agg(F.count("*").alias("texts"))
-    tokens = kinds.select("leaf", "line", "texts", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    # Equal lines are parsed once; their rows only carry numbers from here on.
+    texts = held.select("kind", "copy").distinct().groupBy("kind").agg(F.count("*").alias("texts"))
+    kinds = held.groupBy("kind").agg(F.min("leaf").alias("leaf"), F.min("line").alias("line")).join(texts, "kind")
+    tokens = kinds.select("kind", "leaf", "texts", F.posexplode(F.split("line", " ")).alias("place", "token"))
     constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("texts")).filter(
-        (F.col("texts") >= least_texts) & (F.col("token") != FIELD)).select("leaf", "place", "token", F.lit(1).alias("fixed"))
+        (F.col("texts") >= least_texts) & (F.col("token") != FIELD)).select(
+        "leaf", "place", "token", F.lit(1).alias("fixed"))
     place = F.struct("place", F.when(F.col("fixed") == 1, F.col("token")).otherwise(FIELD).alias("token"))
-    templates = scratch.write(tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("leaf", "line").agg(
+    templates = scratch.write(tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("kind", "leaf").agg(
         F.array_join(F.array_sort(F.collect_list(place)).getField("token"), " ").alias("template"),
-        (F.count("fixed") / F.count("*")).alias("constant")).filter(F.col("constant") >= LEAST_CONSTANT), "line-kinds")
-
-    parsed = scratch.write(held.join(templates, ["leaf", "line"]).select(
-        F.xxhash64("leaf", "template").alias("template"), "copy", "doc_id", "text_key", "line_no"), "templates")
+        (F.count("fixed") / F.count("*")).alias("constant")).filter(F.col("constant") >= LEAST_CONSTANT).select(
+        "kind", F.xxhash64("leaf", "template").alias("template")), "kinds")
+    parsed = scratch.write(held.select("kind", "copy", "doc_id", "text_key", "line_no").join(templates, "kind"), "templates")
     spread = parsed.select("template", "copy").distinct().groupBy("template").count().filter(
         F.col("count") >= least_texts).select("template")
     first = parsed.groupBy("template").agg(F.min(F.struct("doc_id", "text_key", "line_no")).alias("first"))
@@ -84,5 +86,6 @@ def drop_repeated_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> Data
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("text_key"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("drops", i)), "\n")
     text = F.when(F.col("drops").isNull(), F.col("row.text")).otherwise(kept)
-    return rows.join(drops, "text_key", "left").select(
+    # The drops grow with the corpus: the same join at every size, not a broadcast until they outgrow it.
+    return rows.join(drops.hint("merge"), "text_key", "left").select(
         *[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
