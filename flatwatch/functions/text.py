@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 EXTRA_FOLDS = {"ß": "ss", "ẞ": "SS", "ł": "l", "Ł": "L", "ø": "o", "Ø": "O", "æ": "ae", "Æ": "AE"}
 
 # Code-point ranges scanned for decomposable letters: Latin-1 Supplement
-# through Latin Extended-B, Greek and Cyrillic, and Latin Extended Additional.
-_RANGES = [(0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x1F00)]
+# through Latin Extended-B, Greek and Cyrillic, Latin Extended Additional, and
+# the Kelvin and Angstrom signs.
+_RANGES = [(0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x1F00), (0x212A, 0x212C)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -46,10 +47,11 @@ def accent_table() -> tuple[str, str]:
 
 def strip_accents(col: Column) -> Column:
     """Remove accents: decompose and drop combining marks, plus ``EXTRA_FOLDS``."""
+    src, dst = accent_table()
+    col = F.translate(col, src, dst)  # first, since an accented ø or æ leaves one of the extra letters
     for ch, rep in EXTRA_FOLDS.items():
         col = F.replace(col, F.lit(ch), F.lit(rep))
-    src, dst = accent_table()
-    return F.translate(col, src, dst)
+    return col
 
 
 def fold(col: Column) -> Column:

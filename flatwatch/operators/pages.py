@@ -9,15 +9,19 @@ parses HTML in Python, once per page, through ``mapInPandas``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from flatwatch.functions import html
+from flatwatch.functions.json import is_one_value
 
 
 @dataclass(frozen=True)
@@ -89,19 +93,18 @@ def search_page_urls(captures: DataFrame, pages: int = PAGES_PER_CRAWL, rules: l
     return pages_df.select("crawl_id", "portal", F.col("page_no").cast("int").alias("page_no"), url.alias("url"))
 
 
-_STRIP_COMMENTS = r"(?is)<!--.*?(-->|$)"
-_STRIP_SCRIPTS = r"(?is)<script\b.*?(</script\s*>|$)"
-_STRIP_STYLES = r"(?is)<style\b.*?(</style\s*>|$)"
-_ANCHOR_HREF = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')"""
-# Character references decoded in href values (the named ones URLs use).
-_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&#x27;", "'"),
-             ("&#47;", "/"), ("&#x2F;", "/"), ("&amp;", "&")]
+# One pass from the left, so that a comment sign inside a script, or the other way round, opens nothing.
+_NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
+# Attributes before href are skipped one by one; a quoted value may hold any sign, '>' included.
+_ANCHOR_HREF = (r"""(?is)<a(?:[\s/]+(?!href[\s=])[^\s=>/"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?)*+"""
+                r"""[\s/]+href\s*=\s*("[^"]*"|'[^']*')""")
+_REFERENCE = re.compile(r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);")
 
 
-def _decode(c: Column) -> Column:
-    for ent, ch in _ENTITIES:
-        c = F.replace(c, F.lit(ent), F.lit(ch))
-    return c
+@F.pandas_udf(T.StringType())
+def _decode(hrefs: pd.Series) -> pd.Series:
+    """Resolve every character reference that ends in a semicolon; others may be query parameters."""
+    return hrefs.map(lambda h: _REFERENCE.sub(lambda m: unescape(m[0]), h) if h and "&" in h else h)
 
 
 def absolute_url(href: Column, page_url: Column) -> Column:
@@ -122,8 +125,7 @@ def extract_links(captures: DataFrame) -> DataFrame:
     do not count; all of it is regular expressions evaluated in the JVM.
     """
     pages = search_captures(captures).filter(F.col("body").isNotNull())
-    clean = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.col("body"), _STRIP_COMMENTS, ""),
-                                              _STRIP_SCRIPTS, ""), _STRIP_STYLES, "")
+    clean = F.regexp_replace("body", _NOT_MARKUP, "")
     quoted = F.regexp_extract_all(clean, F.lit(_ANCHOR_HREF), 1)
     exploded = pages.select("capture_id", "crawl_id", "portal", "page_no", "url",
                             F.posexplode(quoted).alias("pos", "quoted"))
@@ -159,6 +161,17 @@ def stored_links(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("source_portal").alias("portal"), F.col("listing_url").alias("url")).distinct()
 
 
+def judgeable_captures(captures: DataFrame, rules: list[PortalRule] = PORTALS) -> DataFrame:
+    """Captures without search pages that arrived before an earlier page of their crawl.
+
+    A crawl's stop depends on all pages up to it, so a page waits for them.
+    """
+    place = F.dense_rank().over(Window.partitionBy("crawl_id").orderBy("page_no"))
+    pages = search_captures(captures).withColumn("_place", place)
+    ready = pages.filter(F.col("page_no") - rule_value(F.col("portal"), "first_page", rules) < F.col("_place"))
+    return captures.filter(F.col("kind") != "search").unionByName(ready.drop("_place"))
+
+
 def seen_ratio(captures: DataFrame, listing_links: DataFrame, raw: DataFrame,
                rules: list[PortalRule] = PORTALS) -> DataFrame:
     """Per search capture: links counted by the portal's rule, how many are stored, ratio."""
@@ -335,7 +348,9 @@ _API_PATHS = ["name.value", "locality.value", "price_czk.value", "text.value", "
 def json_api_listings(captures: DataFrame) -> DataFrame:
     """Title and text of each API capture, or an error for a missing or non-string field."""
     api = captures.filter(F.col("kind") == "api").select("capture_id", "url", "body",
-                                                         F.try_parse_json("body").alias("_v"))
+                                                         F.when(
+                                                             is_one_value(F.col("body")),
+                                                             F.try_parse_json("body")).alias("_v"))
     is_obj = F.col("_v").isNotNull() & (F.regexp_extract(F.schema_of_variant("_v"), r"^([A-Z]+)", 1) == "OBJECT")
     values = {p: F.try_variant_get(F.col("_v"), f"$.{p}", "string") for p in _API_PATHS}
     kinds = {p: F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{p}", "variant")) for p in _API_PATHS}

@@ -20,12 +20,14 @@ from flatwatch.schemas import ATTRIBUTE_FIELDS
 
 PRICE = r"([0-9][0-9 ]{0,14}[0-9])\s*(Kč|CZK|EUR|€)"
 PRICE_ON_REQUEST = r"(?i)(cena na vyžádání|cena v rk|info v rk)"
-AREA = r"([0-9]+(?:[.,][0-9]+)?)\s*m(²|2)\b"
+AREA = r"([0-9]+(?:[.,][0-9]+)?)\s*m[²2](?![A-Za-z0-9])"
 LAYOUT = r"\b([1-9]\s*\+\s*(?:kk|KK|1))\b"
 FLOOR = r"\b([0-9]{1,2})\.\s*(?:patro|podlaží|NP)"
 GROUND_FLOOR = r"(?i)\bpřízemí\b"
 STREET_CITY = r"m(?:²|2)\s+([^,\n]+),\s*([^\n]+)"
 ENERGY_LABEL = r"(?i)(?:PENB|energetická třída|třída)\s*:?\s*([A-G])\b"
+# "bez výtahu" (no lift) denies what the words behind it name.
+DENIED = r"(?i)\bbez\s+"
 # Word patterns that set a boolean attribute when mentioned.
 MENTIONS = {
     "has_balcony": r"(?i)\bbalkon",
@@ -73,7 +75,8 @@ def extracted_columns(text: Column) -> dict[str, Column]:
         "apartment_layout": F.regexp_replace(_group(text, LAYOUT), r"\s+", ""),
         "floor_number": F.when(floor.isNotNull(), floor).when(text.rlike(GROUND_FLOOR), F.lit(0)),
         "energy_efficiency_label": F.upper(_group(text, ENERGY_LABEL)),
-        **{k: F.when(text.rlike(p), F.lit(True)) for k, p in MENTIONS.items()},
+        **{k: F.when(text.rlike(DENIED + p[4:]), F.lit(False)).when(text.rlike(p), F.lit(True))
+           for k, p in MENTIONS.items()},
         **{k: _choice(text, opts) for k, opts in CHOICES.items()},
     }
     return cols
@@ -118,7 +121,7 @@ class RuleModel:
         m = re.search(FLOOR, text)
         out["floor_number"] = int(m.group(1)) if m else (0 if re.search(GROUND_FLOOR, text) else None)
         for key, pattern in MENTIONS.items():
-            out[key] = True if re.search(pattern, text) else None
+            out[key] = False if re.search(DENIED + pattern[4:], text) else True if re.search(pattern, text) else None
         return "Here is the extracted data:\n" + json.dumps(out, ensure_ascii=False)
 
 

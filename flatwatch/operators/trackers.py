@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatwatch.functions.json import is_one_value
 from flatwatch.functions.text import fold_array
 
 PREFERENCE_LISTS = ["streets", "disposition", "ownership", "condition", "building_type", "energy_efficiency"]
@@ -76,7 +77,8 @@ def _flag(name: str) -> Column:
 
 
 def _with_parsed(trackers: DataFrame) -> DataFrame:
-    return trackers.withColumn(_PARSED, F.try_parse_json(F.col("preferences")))
+    return trackers.withColumn(_PARSED, F.when(
+        is_one_value(F.col("preferences")), F.try_parse_json(F.col("preferences"))))
 
 
 def _errors() -> Column:

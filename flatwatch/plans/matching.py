@@ -8,6 +8,8 @@ never read by it.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +19,18 @@ from flatwatch.functions.text import fold
 from flatwatch.operators import cleaning, matching, quality, trackers
 from flatwatch.functions.timeframe import in_window
 from flatwatch.plans.common import REPORT_AS_OF
-from flatwatch.schemas import MATCH_SCHEMA
+from flatwatch.schemas import CHANGE_SCHEMA, MATCH_SCHEMA
 from flatwatch.session import run_dir, shared_dir
-from flatwatch.sources.store import read_or_none, replace_table, write_table
+from flatwatch.sources.store import AppendOnlyTable, publish_table, read_published, write_table
 from flatwatch.sources.tables import Tables, scan_table
 
 MATCH_INPUTS = ["raw_ads", "ad_attributes", "trackers"]
 
 
-def published_matches_path(spark: SparkSession) -> str:
-    """Default location of the published match table below the shared folder."""
-    return f"{shared_dir(spark)}/flatwatch/published/matched_real_estate_listings"
+def published_matches_path(spark: SparkSession, data_dir: str) -> str:
+    """Default location of a data folder's published match table below the shared folder."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/flatwatch/published/{folder}/tracker_matches"
 
 
 def stage_raw_ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +52,8 @@ def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.normalize_strings(t.raw_ads, t.ad_attributes)
 
 
-def deduplicated(t: Tables, extra: list[str] | None = None) -> DataFrame:
-    return cleaning.dedup_listings(cleaning.enrich_listings(t.raw_ads, t.ad_attributes), extra)
+def deduplicated(t: Tables, extra: list[str] | None = None, raw: DataFrame | None = None) -> DataFrame:
+    return cleaning.dedup_listings(cleaning.enrich_listings(t.raw_ads if raw is None else raw, t.ad_attributes), extra)
 
 
 def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +76,10 @@ def clean_trackers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trackers.clean_trackers(scan_table(spark, data_dir, "trackers"))
 
 
-def tracker_matches(t: Tables, strict: bool = False, tracker_filter=None) -> DataFrame:
-    """All (listing, tracker) matches of the stored tables, lazily."""
+def tracker_matches(t: Tables, strict: bool = False, tracker_filter=None, raw: DataFrame | None = None) -> DataFrame:
+    """All (listing, tracker) matches of the stored tables, or of a newer state of the raw listings, lazily."""
     extra = matching.STRICT_LISTING_COLUMNS if strict else None
-    listings = deduplicated(t, extra)
+    listings = deduplicated(t, extra, raw)
     clean = trackers.clean_trackers(t.trackers)
     if tracker_filter is not None:
         clean = clean.filter(tracker_filter)
@@ -93,14 +96,14 @@ def gate_inputs(t: Tables) -> DataFrame:
 
 
 def rebuild_tracker_matches(spark: SparkSession, data_dir: str, publish_to: str | None = None) -> DataFrame:
-    """Flagship job: gate the inputs, match every tracker, replace the published table.
+    """Flagship job: gate the inputs, match every tracker, publish the table in full.
 
     Returns the published table as stored.
     """
     t = Tables(spark, data_dir)
     gate_inputs(t)
     matches = tracker_matches(t).select(*MATCH_SCHEMA.names)
-    return replace_table(matches, publish_to or published_matches_path(spark))
+    return publish_table(matches, publish_to or published_matches_path(spark, data_dir))
 
 
 def match_all_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +147,27 @@ def rematch_changed_trackers(
     clean = trackers.clean_trackers(changed)
     rows = matching.match_trackers(deduplicated(t), clean).select(*MATCH_SCHEMA.names)
     rows = write_table(rows, run_dir(spark, "rematch_rows"))
-    target = stored or published_matches_path(spark)
-    current = read_or_none(spark, target)
+    target = stored or published_matches_path(spark, data_dir)
+    current = read_published(spark, target)
     if current is not None:
         kept = current.join(changed.select("tracker_id"), "tracker_id", "left_anti").select(*MATCH_SCHEMA.names)
-        # Stage the new version first: the target cannot be overwritten while it is read.
-        staged = write_table(kept.unionByName(rows), run_dir(spark, "rematch_table"))
-        replace_table(staged, target)
+        publish_table(kept.unionByName(rows), target)
     return rows
+
+
+def tracker_match_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Matches each tracker gained or lost since the previously published table.
+
+    The changes go to an audit table under this rebuild's own id, and then the
+    new match table is published in full.  Returns this rebuild's changes.
+    """
+    t = Tables(spark, data_dir)
+    root = store_dir or run_dir(spark, "match_changes")
+    new = write_table(tracker_matches(t).select(*MATCH_SCHEMA.names), run_dir(spark, "match_rebuild"))
+    published = read_published(spark, f"{root}/tracker_matches")
+    previous = t.published_matches if published is None else published
+    changes = matching.match_changes(previous, new)
+    audit = AppendOnlyTable(spark, f"{root}/match_changes", CHANGE_SCHEMA)
+    found = audit.append(changes, f"rebuild-{uuid.uuid4().hex}")
+    publish_table(new, f"{root}/tracker_matches")
+    return found

@@ -174,6 +174,7 @@ TABLES: dict[str, T.StructType] = {
         ("tags", T.MapType(STR, STR)),
         ("points", T.ArrayType(POINT)),
     ),
+    "published_matches": _schema(("listing_id", LONG), ("listing_url", STR), ("customer_id", LONG), ("tracker_id", LONG)),
 }
 
 # Declared NOT NULL columns of each source table.
@@ -197,3 +198,7 @@ HISTORY_SCHEMA = _schema(
 MATCH_SCHEMA = _schema(
     ("listing_id", LONG), ("listing_url", STR), ("customer_id", LONG), ("tracker_id", LONG)
 )
+
+CHANGE_SCHEMA = _schema(
+    ("tracker_id", LONG), ("listing_id", LONG), ("change", STR), ("listing_url", STR), ("customer_id", LONG)
+)

@@ -9,6 +9,8 @@ see a batch only after Spark's commit protocol has moved it into place.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,13 +89,25 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` in full and return it as stored.
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table published at ``path``, if there is one."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return None
+    versions = sorted((s.getPath() for s in files.listStatus(root)), key=lambda p: p.getName(), reverse=True)
+    done = (p for p in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    newest = next(done, None)
+    return None if newest is None else spark.read.parquet(newest.toString())
+
 
-    The caller must not be reading ``path`` in the same plan.
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` in full as the newest version at ``path`` and return it as stored.
+
+    Readers see a version only once it is complete.  Older versions stay, so a
+    result handed out earlier, or the version ``df`` is made from, stays readable.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_table(df, f"{path.rstrip('/')}/version-{time.time_ns():020d}")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -25,9 +25,16 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files, in any file system Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(at) and files.getFileStatus(at).isDirectory()
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the file agrees."""
-    found = spark.read.parquet(path).schema
+    """Read Parquet at ``path`` with ``schema`` after checking that every part file agrees."""
+    found = spark.read.option("mergeSchema", is_folder(spark, path)).parquet(path).schema
     if _shape(found) != _shape(schema):
         raise SchemaMismatch(f"{path}: expected {_shape(schema)}, found {_shape(found)}")
     return spark.read.schema(schema).parquet(path)

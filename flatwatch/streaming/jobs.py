@@ -23,7 +23,7 @@ from flatwatch.plans import ingest
 from flatwatch.schemas import TABLES
 from flatwatch.sources.listing_store import ListingStore
 from flatwatch.sources.store import AppendOnlyTable
-from flatwatch.sources.tables import Tables
+from flatwatch.sources.tables import Tables, is_folder, table_path
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("tracker_id", T.LongType()),
@@ -32,14 +32,17 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the stored table ``name`` with its declared schema."""
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 16) -> DataFrame:
+    """A file stream over the stored table ``name`` with its declared schema.
+
+    A table stored as a folder is read part by part, and parts added later
+    are picked up by the next run.  A single file is its table for good.
+    """
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -85,10 +88,8 @@ def stream_ingest_portal_listings(spark: SparkSession, data_dir: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch_id = f"ingest-stream-{epoch}"
-        if store.raw_log.has_batch(batch_id):
-            return
         capture_log.append(batch, batch_id)
-        captures = capture_log.read()
+        captures = ingest.pages.judgeable_captures(capture_log.read())
         stored = store.raw_log.read()
         links = ingest.listing_links(captures)
         kept = ingest.pages.crawl_cutoff(ingest.pages.seen_ratio(captures, links, base_raw))
@@ -125,8 +126,6 @@ def stream_extract_listing_attributes(spark: SparkSession, data_dir: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch_id = f"extract-stream-{epoch}"
-        if store.attribute_log.has_batch(batch_id):
-            return
         pending = batch.select("listing_id").join(store.ad_attributes().select("listing_id"), "listing_id", "left_anti")
         valid, rejected = extraction_plan.analyse_pending(spark, pending, responses)
         store.quarantine.append(rejected, batch_id)
@@ -161,9 +160,8 @@ def stream_tracker_alerts(spark: SparkSession, data_dir: str, store: ListingStor
     clean = trackers.clean_trackers(t.trackers)
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        # Every write below checks its own batch id, so a replay after a crash completes what is missing.
         batch_id = f"alerts-stream-{epoch}"
-        if emitted.has_batch(batch_id):
-            return
         raw = store.raw_ads()
         ledger = store.notifications()
         all_listings = cleaning.fold_columns(cleaning.active_listings(cleaning.enrich_listings(raw, t.ad_attributes)))
