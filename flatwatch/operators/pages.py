@@ -1,8 +1,6 @@
 """Listing ingestion from captured pages: links, crawl stop, detail fields, raw rows.
 
-Portal differences are data: one ``PortalRule`` per portal.  The rule list is
-small and fixed, so it compiles into CASE expressions instead of a join.  Link
-extraction, filtering, JSON payloads, seen ratios and the crawl stop are JVM
+Portal differences are data: one ``PortalRule`` per portal.  Link extraction, filtering, JSON payloads, seen ratios and the crawl stop are JVM
 expressions, joins and windows; only the element extraction of detail pages
 parses HTML in Python, once per page, through ``mapInPandas``.
 """
@@ -11,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -22,43 +19,13 @@ from pyspark.sql.window import Window
 
 from flatwatch.functions import html
 from flatwatch.functions.json import is_one_value
+from flatwatch.operators.portals import PORTALS, PortalRule, by_portal, rule_value
 
 
-@dataclass(frozen=True)
-class PortalRule:
-    portal: str
-    first_page: int
-    page_token: str
-    earliest_stop: int
-    counts_repeats: bool  # "list" portals count repeated links, "set" portals do not
-
-
-# Per-portal crawl rules: first result page, page-number parameter, the
-# earliest page at which a crawl may stop, and whether repeated links count.
-PORTALS = [
-    PortalRule("krovy", 0, "strana=", 5, False),
-    PortalRule("bytnik", 1, "page=", 10, True),
-    PortalRule("domeo", 1, "page=", 6, False),
-    PortalRule("realitka", 0, "page=", 10, True),
-    PortalRule("mapabytu", 0, "strana=", 10, True),
-    PortalRule("dum_a_byt", 1, "page=", 3, True),
-]
 PAGES_PER_CRAWL = 20
 STOP_RATIO = 0.95
 
 
-def _by_portal(portal: Column, values: dict[str, Column]) -> Column:
-    out = None
-    for name, value in values.items():
-        cond = portal == name
-        out = F.when(cond, value) if out is None else out.when(cond, value)
-    return out
-
-
-def rule_value(portal: Column, attr: str, rules: list[PortalRule] = PORTALS) -> Column:
-    return _by_portal(portal, {r.portal: F.lit(getattr(r, attr)) for r in rules})
-
-
 # ---------------------------------------------------------------- search pages
 
 
@@ -137,22 +104,11 @@ def extract_links(captures: DataFrame) -> DataFrame:
     )
 
 
-def _link_rules(href: Column) -> dict[str, Column]:
-    domeo_prefix = "https://domeo.example/byty/detail/"
-    return {
-        "krovy": href.startswith("https://www.krovy-reality.example/nabidka/"),
-        "bytnik": href.contains("bytnik.example/nemovitosti-byty/"),
-        "domeo": href.startswith(domeo_prefix) & (F.length(href) > len(domeo_prefix)) & ~href.contains("query"),
-        "realitka": href.contains("realitka.example/detail/prodej/byt/"),
-        "mapabytu": href.contains("mapabytu.example/detail/prodej/byt") & (F.length(href) < 256),
-        "dum_a_byt": href.contains("dumabyt.example/nemovitost/"),
-    }
-
-
-def filter_listing_links(links: DataFrame) -> DataFrame:
-    """Links to listing detail pages by each portal's rule; domeo links lose their query."""
-    keep = F.coalesce(_by_portal(F.col("portal"), _link_rules(F.col("href"))), F.lit(False))
-    url = F.when(F.col("portal") == "domeo", F.substring_index(F.col("href"), "?", 1)).otherwise(F.col("href"))
+def filter_listing_links(links: DataFrame, rules: list[PortalRule] = PORTALS) -> DataFrame:
+    """Links to listing detail pages by each portal's rule, without their query where it names no listing."""
+    portal, href = F.col("portal"), F.col("href")
+    keep = F.coalesce(by_portal(portal, lambda r: r.is_listing(href), rules), F.lit(False))
+    url = F.when(rule_value(portal, "drops_query", rules), F.substring_index(href, "?", 1)).otherwise(href)
     return links.filter(keep).select("capture_id", "crawl_id", "portal", "page_no", "position", url.alias("url"))
 
 
@@ -174,17 +130,15 @@ def judgeable_captures(captures: DataFrame, rules: list[PortalRule] = PORTALS) -
 
 def seen_ratio(captures: DataFrame, listing_links: DataFrame, raw: DataFrame,
                rules: list[PortalRule] = PORTALS) -> DataFrame:
-    """Per search capture: links counted by the portal's rule, how many are stored, ratio."""
-    repeats = rule_value(F.col("portal"), "counts_repeats", rules)
-    counted = listing_links.select("capture_id", "portal", "url").withColumn("_rep", repeats)
-    as_list = counted.filter(F.col("_rep"))
-    as_set = counted.filter(~F.col("_rep")).dropDuplicates(["capture_id", "url"])
-    counted = as_list.unionByName(as_set)
-    stored = stored_links(raw).withColumn("_seen", F.lit(1))
-    flagged = counted.join(stored, ["portal", "url"], "left")
+    """Per search capture: links counted by the portal's rule, how many are stored, ratio.
+
+    One count per page and URL serves portals that count repeats and those that do not.
+    """
+    per_url = listing_links.groupBy("capture_id", "portal", "url").agg(F.count("*").alias("_n"))
+    counted = per_url.withColumn("_n", F.when(rule_value(F.col("portal"), "counts_repeats", rules), F.col("_n")).otherwise(1))
+    flagged = counted.join(stored_links(raw).withColumn("_stored", F.lit(True)), ["portal", "url"], "left")
     per_page = flagged.groupBy("capture_id").agg(
-        F.count("*").alias("n_links"), F.coalesce(F.sum("_seen"), F.lit(0)).cast("bigint").alias("n_seen")
-    )
+        F.sum("_n").alias("n_links"), F.sum(F.when(F.col("_stored"), F.col("_n"))).alias("n_seen"))
     pages = search_captures(captures).select("capture_id", "crawl_id", "portal", "page_no")
     joined = pages.join(per_page, "capture_id", "left")
     n_links = F.coalesce(F.col("n_links"), F.lit(0)).cast("bigint")
@@ -197,11 +151,11 @@ def seen_ratio(captures: DataFrame, listing_links: DataFrame, raw: DataFrame,
 
 def crawl_cutoff(ratios: DataFrame, rules: list[PortalRule] = PORTALS) -> DataFrame:
     """Each crawl's pages up to and including its first stop page (all if none)."""
-    earliest = rule_value(F.col("portal"), "earliest_stop", rules)
+    page, portal = F.col("page_no"), F.col("portal")
     stop = (
-        ((F.col("ratio") > STOP_RATIO) & (F.col("page_no") >= earliest))
-        | ((F.col("portal") == "dum_a_byt") & (F.col("page_no") >= 6))
-        | (F.col("portal").isin("domeo", "dum_a_byt") & (F.col("n_links") == 0))
+        ((F.col("ratio") > STOP_RATIO) & (page >= rule_value(portal, "earliest_stop", rules)))
+        | F.coalesce(page >= rule_value(portal, "last_page", rules).cast("int"), F.lit(False))
+        | (rule_value(portal, "stops_without_links", rules) & (F.col("n_links") == 0))
     )
     w = Window.partitionBy("crawl_id").orderBy("page_no", "capture_id").rowsBetween(Window.unboundedPreceding, -1)
     flagged = ratios.withColumn("_stopped_before", F.coalesce(F.max(stop.cast("int")).over(w), F.lit(0)))
@@ -239,47 +193,30 @@ def discover_new_links(kept: DataFrame, listing_links: DataFrame, raw: DataFrame
 # ---------------------------------------------------------------- detail pages
 
 
-def _layout(portal: str, root: html.Node) -> tuple[str | None, list[str] | None, str | None]:
-    """(title, parts, error) of one detail page by its portal's layout."""
-
-    def need(node, what):
+def _texts(root: html.Node, element: str) -> list[str]:
+    """Texts of the elements that a portal record names; LookupError if a single one is missing."""
+    if element == "tables":
+        return html.table_lines(root)
+    if element.startswith("every "):
+        return [node.text() for node in html.every(root, element.removeprefix("every "))]
+    node = root
+    for step in element.split():
+        node = html.first(node, cls=step[1:]) if step.startswith(".") else html.first(node, step)
         if node is None:
-            raise LookupError(f"missing {what}")
-        return node.text()
+            raise LookupError(f"missing {element}")
+    return [node.text()]
 
+
+def _layout(portal: str, root: html.Node) -> tuple[str | None, list[str] | None, str | None]:
+    """(title, parts, error) of one detail page by its portal's layout."""
+    rule = next((r for r in PORTALS if r.portal == portal and r.title), None)
+    if rule is None:
+        return None, None, f"no layout for portal {portal}"
     try:
-        if portal == "krovy":
-            title = need(html.first(root, "h2"), "h2")
-            parts = [need(html.first(root, cls="price-big"), ".price-big")]
-            parts += [p.text() for p in html.every(root, "p")]
-            parts += html.table_lines(root)
-        elif portal == "bytnik":
-            title = need(html.first(root, "h1"), "h1")
-            summary = html.first(root, cls="summary")
-            if summary is None:
-                raise LookupError("missing .summary")
-            parts = [need(html.first(summary, "strong"), ".summary strong"),
-                     need(html.first(root, cls="description-main"), ".description-main")]
-        elif portal == "domeo":
-            title = need(html.first(root, "h1"), "h1")
-            section = html.first(root, "section")
-            if section is None:
-                raise LookupError("missing section")
-            parts = [need(html.first(root, cls="price-header"), ".price-header"),
-                     need(html.first(section, "p"), "section p")]
-        elif portal == "realitka":
-            title = need(html.first(root, "h1"), "h1")
-            parts = [need(html.first(root, cls=c), "." + c)
-                     for c in ("detail-info", "detail-price", "detail-desc", "detail-params")]
-        elif portal == "dum_a_byt":
-            title = (need(html.first(root, cls="address"), ".address") + " "
-                     + need(html.first(root, cls="type"), ".type") + " ")
-            parts = [need(html.first(root, cls=c), "." + c) for c in ("price", "information", "summary")]
-        else:
-            return None, None, f"no layout for portal {portal}"
+        title = " ".join(text for element in rule.title for text in _texts(root, element)) + rule.title_end
+        return title, [text for element in rule.parts for text in _texts(root, element)], None
     except LookupError as exc:
         return None, None, str(exc)
-    return title, parts, None
 
 
 PAGE_FIELDS_SCHEMA = (

@@ -84,8 +84,11 @@ def unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frontier(captures: DataFrame, raw: DataFrame) -> DataFrame:
-    """New links from the search pages each crawl visits before its stop rule fires."""
-    links = listing_links(captures)
+    """New links from the search pages each crawl visits before its stop rule fires.
+
+    The links are written once, so that no page body is read or searched twice.
+    """
+    links = write_table(listing_links(captures), run_dir(captures.sparkSession, "listing_links"))
     kept = pages.crawl_cutoff(pages.seen_ratio(captures, links, raw))
     return pages.discover_new_links(kept, links, raw)
 
@@ -172,9 +175,7 @@ def new_listings(spark: SparkSession, captures: DataFrame, raw: DataFrame,
     shared folder; accepted rows and rejections branch from that copy, so
     no page is parsed twice.
     """
-    links = listing_links(captures)
-    kept = pages.crawl_cutoff(pages.seen_ratio(captures, links, raw))
-    candidates = pages.discover_new_links(kept, links, raw).select("portal", "url")
+    candidates = frontier(captures, raw).select("portal", "url")
     chosen = write_table(candidate_captures(captures, candidates), run_dir(spark, "ingest_chosen"))
     outcomes = write_table(parse_outcomes(captures, chosen), run_dir(spark, "ingest_parsed"))
     accepted = outcomes.filter(F.col("error").isNull()).select("capture_id", "ad_title", "ad_text")

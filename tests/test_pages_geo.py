@@ -108,3 +108,18 @@ def test_polygon_hits(spark):
         assert out == {(1, 1): ["Edge", "Through", "Unnamed"], (1, 2): [], (2, 1): []}
     per_search = {r.search_id: r.streets for r in geo.polygon_streets(areas, ways).collect()}
     assert per_search == {1: ["Edge", "Through", "Unnamed"], 2: []}
+
+
+def test_shapes_of_very_different_size_meet(spark):
+    def box(x, y, size):
+        return [{"lon": x + a * size, "lat": y + b * size} for a, b in ((0, 0), (1, 0), (1, 1), (0, 1))]
+
+    areas = rows_of(spark, "search_areas", [{"search_id": 1, "polygon_id": i, "ring": r} for i, r in enumerate(
+        [box(10, 45, 12.0), box(14.4, 50.0, 0.001), box(-30, 0, 0.01)])])
+    lines = {"lane": [(14.4002, 50.0002), (14.4004, 50.0004)], "motorway": [(5.0, 50.0005), (40.0, 50.0005)],
+             "far": [(100.0, 10.0), (100.1, 10.0)], "path": [(21.5, 56.5)]}
+    ways = rows_of(spark, "map_ways", [
+        {"way_id": i, "tags": {"highway": "x", "name": n}, "points": [{"lon": x, "lat": y} for x, y in points]}
+        for i, (n, points) in enumerate(lines.items())])
+    found = {r["polygon_id"]: r["streets"] for r in geo.streets_in_polygons(areas, ways).collect()}
+    assert found == {0: ["lane", "motorway", "path"], 1: ["lane", "motorway"], 2: []}
