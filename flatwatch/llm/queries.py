@@ -65,7 +65,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents that are not held out."""
     docs, out = stored(spark, data_dir, "documents"), held_out(3, 1)
-    known = docs.filter(~out).join(stored(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    labels = stored(spark, data_dir, "labels").select("doc_id", "toxic")
+    # Labels grow with the documents, so they are joined the same way at every size and never broadcast.
+    known = docs.filter(~out).join(labels.hint("merge"), "doc_id")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(known))
     return scored.select("doc_id", out.alias("held_out"), "score", "predicted")
 
