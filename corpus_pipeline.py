@@ -14,15 +14,16 @@ from flatwatch.llm import decontamination, languages, line_templates, mixing, si
 from flatwatch.llm.queries import stored
 from flatwatch.llm.scratch import Scratch
 
-#: A text that no learned language claims at least this much is rejected.
-LEAST_LANGUAGE_SCORE = 0.25
+#: A text less like the labelled ones is rejected.  A text that shares no n-gram with them has 0;
+#: held-out labelled texts have 0.51 or more, even those of one word.
+LEAST_LIKENESS = 0.5
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no letters, or unlike every labelled language."""
-    return languages.keep_languages(docs, languages.fit_languages(docs), LEAST_LANGUAGE_SCORE)
+    return languages.keep_languages(docs, languages.fit_languages(docs), LEAST_LIKENESS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

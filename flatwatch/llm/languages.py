@@ -7,6 +7,10 @@ for the training texts, and kernel ridge regression learns one language
 against the rest.  The kernel is linear in n-gram presence, so landmarks and
 coefficients multiply into one matrix and a batch of texts is scored by a
 matrix product per n-gram length.
+
+One more output is learned with the same target for every text: its likeness
+to the labelled texts as a whole.  A text in two known languages is claimed by
+neither but is still like them; a text in an unknown one is not.
 """
 
 from __future__ import annotations
@@ -57,12 +61,16 @@ def normalised(found: list[np.ndarray]) -> list[np.ndarray]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    weights: list[np.ndarray]  # per n-gram length, n-grams by languages
+    weights: list[np.ndarray]  # per n-gram length, n-grams by languages and likeness
+
+    def judged(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The scores, and per text its likeness: about 1 for learned languages, 0 without a shared n-gram."""
+        total = sum(m @ w for m, w in zip(normalised(presence(texts)), self.weights, strict=True))
+        return np.clip((total[:, :-1] + 1) / 2, 0, 1), total[:, -1]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Texts by languages, about 1 for the own language and 0 for others."""
-        total = sum(m @ w for m, w in zip(normalised(presence(texts)), self.weights, strict=True))
-        return np.clip((total + 1) / 2, 0, 1)
+        return self.judged(texts)[0]
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +105,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     found = np.split(np.unpackbits(bits, axis=1).astype(np.float32), np.cumsum(WIDTHS)[:-1], axis=1)
     x = np.hstack(normalised(found))
     target = np.where(order[:, None] == np.arange(len(languages)), 1.0, -1.0)
+    target = np.column_stack([target, np.ones(len(x))])
     landmarks = x[np.random.default_rng(0).permutation(len(x))[:LANDMARKS]]
     near, own = (x @ landmarks.T).astype(float), (landmarks @ landmarks.T).astype(float)
     # Each language weighs the same, however few texts it has.
@@ -116,15 +125,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return _predicted(docs.select("doc_id", "text"), model).select("doc_id", "lang_pred", "score")
 
 
-def keep_languages(docs: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
-    """The rows of ``docs`` in a language the model claims with ``least_score`` or more; columns stay."""
+def keep_languages(docs: DataFrame, model: LanguageModel, least_likeness: float) -> DataFrame:
+    """The rows of ``docs`` that are like the learned languages by ``least_likeness`` or more; columns stay."""
     claimed = _predicted(docs.select("text", F.struct("*").alias("row")), model).filter(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+        (F.col("lang_pred") != UNKNOWN) & (F.col("likeness") >= least_likeness))
     return claimed.select("row.*")
 
 
 def _predicted(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """``rows`` without text, with lang_pred and score."""
+    """``rows`` without text, with lang_pred, score and likeness."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
     carried = [c for c in rows.columns if c != "text"]
 
@@ -135,15 +144,16 @@ def _predicted(rows: DataFrame, model: LanguageModel) -> DataFrame:
             for part in slices(batch, "text"):
                 has = part.column("has_letter").to_numpy(zero_copy_only=False) & bool(model.languages)
                 best, score = np.full(len(part), len(model.languages)), np.zeros(len(part))
+                likeness = np.zeros(len(part))
                 if has.any():
-                    found = model.scores(part.column("text")).astype(np.float64)
+                    found, likeness = (x.astype(np.float64) for x in model.judged(part.column("text")))
                     best = np.where(has, found.argmax(axis=1), best)
                     score = np.where(has, found.max(axis=1), 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in carried), names.take(pa.array(best)), pa.array(score)],
-                    names=[*carried, "lang_pred", "score"])
+                    [*(part.column(c) for c in carried), names.take(pa.array(best)), pa.array(score), pa.array(likeness)],
+                    names=[*carried, "lang_pred", "score", "likeness"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     schema = T.StructType([*(rows.schema[c] for c in carried), T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
+                           T.StructField("score", T.DoubleType()), T.StructField("likeness", T.DoubleType())])
     return rows.select("*", has_letter).mapInArrow(run, schema)
