@@ -5,6 +5,9 @@ their leading tokens, with tokens that hold a digit as a wildcard.  Inside a
 leaf that enough texts reach, a token is constant if enough texts have it at
 its place; the rest are variable fields.  A line's constants and fields make
 its template, and a template that recurs over many texts is boilerplate.
+
+Lines that are equal word for word need no template: from two different texts
+on they are repeats, in any script and however many digits they hold.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ from flatwatch.llm.scratch import Scratch
 FIELD = "<*>"
 #: Leading tokens that choose a leaf.
 DEPTH = 4
-#: Shorter lines are not judged; they recur in ordinary text.
+#: Characters of an equal line; shorter ones recur in ordinary text.
+LEAST_CHARS = 10
+#: Tokens of a template; shorter ones say too little.
 LEAST_TOKENS = 3
 #: Different texts that must share a template before it counts as boilerplate.
 LEAST_TEXTS = 10
@@ -30,7 +35,7 @@ def _masked(text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """(text_key, line_no) of every line to drop: all lines of a recurring template but its first.
+    """(text_key, line_no) of every line to drop: all equal lines and all lines of a recurring template but the first.
 
     ``docs`` has doc_id and text; text_key is xxhash64(doc_id, text).  Exact
     copies of a text count once, so a document is not boilerplate for being
@@ -42,6 +47,7 @@ def repeated_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame
         F.posexplode(F.split(F.translate("text", "\t\r", "  "), "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.trim("line")).withColumn(
         "n_tokens", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+    equal = _equal_lines(lines, scratch)
     lines = lines.filter(F.col("n_tokens") >= LEAST_TOKENS).withColumn(
         "leaf", F.xxhash64("n_tokens", _masked(F.substring_index("line", " ", DEPTH))))
 
@@ -65,18 +71,37 @@ def repeated_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame
     parsed = scratch.write(held.select("kind", "copy", "doc_id", "text_key", "line_no").join(templates, "kind"), "templates")
     spread = parsed.select("template", "copy").distinct().groupBy("template").count().filter(
         F.col("count") >= least_texts).select("template")
-    first = parsed.groupBy("template").agg(F.min(F.struct("doc_id", "text_key", "line_no")).alias("first"))
-    # Written before the join, so that Spark can split the lines of a frequent template.
-    recurring = scratch.write(spread.join(first, "template"), "recurring")
-    again = parsed.join(recurring, "template").filter(
+    first = parsed.groupBy("template").agg(_first().alias("first"))
+    return equal.union(_all_but_first(parsed, spread.join(first, "template"), "template", scratch))
+
+
+def _first() -> Column:
+    return F.min(F.struct("doc_id", "text_key", "line_no"))
+
+
+def _equal_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """(text_key, line_no) of lines that another text holds word for word, but for the first of each."""
+    long = scratch.write(lines.filter(F.length("line") >= LEAST_CHARS).select(
+        F.xxhash64("line").alias("equal"), "copy", "doc_id", "text_key", "line_no"), "long")
+    shared = long.groupBy("equal").agg(
+        F.min("copy").alias("low"), F.max("copy").alias("high"), _first().alias("first")).filter(
+        F.col("low") != F.col("high")).select("equal", "first")
+    return _all_but_first(long, shared, "equal", scratch)
+
+
+def _all_but_first(lines: DataFrame, groups: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """(text_key, line_no) of the lines in ``groups``, which has each group's key and first line, without the first."""
+    # Written before the join, so that Spark can split the lines of a frequent group.
+    recurring = scratch.write(groups, f"recurring-{key}")
+    again = lines.join(recurring, key).filter(
         (F.col("text_key") != F.col("first.text_key")) | (F.col("line_no") != F.col("first.line_no")))
     return again.select("text_key", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """``docs`` with recurring template lines taken out of ``text``; rows and other columns stay.
+    """``docs`` with repeated lines taken out of ``text``; rows and other columns stay.
 
-    A template's first line stays where it is, so no content is lost
+    The first of equal or alike lines stays where it is, so no content is lost
     altogether.  A null text stays null, and a text made up of repeats becomes
     empty.  Equal rows are treated alike.
     """

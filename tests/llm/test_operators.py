@@ -171,6 +171,15 @@ def test_copies_of_one_text_are_no_template(spark):
     assert {r["text"] for r in line_templates.drop_repeated_lines(table).collect()} == {text}
 
 
+def test_equal_lines_of_two_texts_are_dropped_in_any_script(spark):
+    # The lines are made up for the test.
+    shared = ["Subscribe to our weekly letter and never miss a story", "版权所有，未经书面许可不得转载本站内容", "Tel: 555 123 4567"]
+    rows = [(i, "\n".join([f"text {name} has words of its own", *shared, "Re."])) for i, name in enumerate(["one", "two"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(table).collect()}
+    assert found == {0: rows[0][1], 1: "text two has words of its own\nRe."}
+
+
 def test_reworded_questions_are_found_if_their_slots_agree(spark):
     items = spark.createDataFrame([(1, "Tom has 3 apples and gives them to Ann before Tom walks home with 7 km to go")],
                                   "item_id long, text string")
