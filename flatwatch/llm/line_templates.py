@@ -26,8 +26,11 @@ LEAST_CHARS = 10
 LEAST_TOKENS = 3
 #: Different texts that must share a template before it counts as boilerplate.
 LEAST_TEXTS = 10
-#: Share of a template that must be constant; below it, lines only happen to start alike.
+#: Share of a template that must be constant if only tokens with digits vary.
 LEAST_CONSTANT = 0.5
+#: Share of the tokens behind the leading ones that must be constant if words vary too.  The leading
+#: ones are equal in a leaf by construction, so they do not tell fixed text from sentences that start alike.
+LEAST_FIXED = 0.8
 
 
 def _masked(text: Column) -> Column:
@@ -64,9 +67,12 @@ def repeated_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame
         (F.col("texts") >= least_texts) & (F.col("token") != FIELD)).select(
         "leaf", "place", "token", F.lit(1).alias("fixed"))
     place = F.struct("place", F.when(F.col("fixed") == 1, F.col("token")).otherwise(FIELD).alias("token"))
+    behind, word = F.col("place") >= DEPTH, F.col("token") != FIELD
+    clear = F.when(F.count_if(word & F.col("fixed").isNull()) == 0, F.count("fixed") >= LEAST_CONSTANT * F.count("*")).otherwise(
+        F.count_if(behind & F.col("fixed").isNotNull()) >= LEAST_FIXED * F.count_if(behind))
     templates = scratch.write(tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("kind", "leaf").agg(
         F.array_join(F.array_sort(F.collect_list(place)).getField("token"), " ").alias("template"),
-        (F.count("fixed") / F.count("*")).alias("constant")).filter(F.col("constant") >= LEAST_CONSTANT).select(
+        clear.alias("clear")).filter("clear").select(
         "kind", F.xxhash64("leaf", "template").alias("template")), "kinds")
     parsed = scratch.write(held.select("kind", "copy", "doc_id", "text_key", "line_no").join(templates, "kind"), "templates")
     spread = parsed.select("template", "copy").distinct().groupBy("template").count().filter(
@@ -93,7 +99,7 @@ def _all_but_first(lines: DataFrame, groups: DataFrame, key: str, scratch: Scrat
     """(text_key, line_no) of the lines in ``groups``, which has each group's key and first line, without the first."""
     # Written before the join, so that Spark can split the lines of a frequent group.
     recurring = scratch.write(groups, f"recurring-{key}")
-    again = lines.join(recurring, key).filter(
+    again = lines.join(recurring.hint("merge"), key).filter(
         (F.col("text_key") != F.col("first.text_key")) | (F.col("line_no") != F.col("first.line_no")))
     return again.select("text_key", "line_no")
 

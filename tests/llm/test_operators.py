@@ -180,6 +180,16 @@ def test_equal_lines_of_two_texts_are_dropped_in_any_script(spark):
     assert found == {0: rows[0][1], 1: "text two has words of its own\nRe."}
 
 
+def test_sentences_that_start_alike_are_no_template(spark):
+    # The places and lines are made up for the test.
+    places = [f"{a}{b}" for a in ("Nor", "Sul", "Wes", "Ost") for b in ("dal", "heim", "burg")]
+    rows = [(i, f"She was born in {p}.\nThe team wrote to {p} that all rights to this text remain with the archive")
+            for i, p in enumerate(places)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(table).collect()}
+    assert found == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
+
+
 def test_reworded_questions_are_found_if_their_slots_agree(spark):
     items = spark.createDataFrame([(1, "Tom has 3 apples and gives them to Ann before Tom walks home with 7 km to go")],
                                   "item_id long, text string")
