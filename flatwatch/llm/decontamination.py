@@ -21,6 +21,8 @@ from flatwatch.llm.textarrays import byte_table, mix, slices, text_buffers, word
 WINDOW = 8
 #: Words of a window that must not be slots; fewer say too little about a question.
 LEAST_PLAIN = 5
+#: Share of an item's words that a document must hold in one piece to be dropped; less can be a common phrase.
+LEAST_SHARE = 0.5
 #: Words that are units when they follow a number.
 UNITS = ("mm cm m km in ft yd mi g kg mg lb lbs oz t l ml cl s sec min h hr hrs hour hours minute minutes second "
          "seconds day days week weeks month months year years euro euros eur dollar dollars usd cent cents pound "
@@ -39,7 +41,7 @@ def _unit_hashes() -> np.ndarray:
 
 
 def template_windows(texts: pa.Array, keep=None, size: int = WINDOW, least_plain: int = LEAST_PLAIN):
-    """Windows of a batch: (text, position, hash, slot values) for those whose hashes pass ``keep``."""
+    """Windows of a batch: (text, position, hash, slot values, words of the text) for those whose hashes pass ``keep``."""
     raw, offsets = text_buffers(texts)
     words = words_of(raw, offsets, WORD_BYTES)
     start, end, text = words.start, words.end, words.text
@@ -65,7 +67,7 @@ def template_windows(texts: pa.Array, keep=None, size: int = WINDOW, least_plain
     token = np.where(kind == PLAIN, hashed, kind.astype(np.uint64))
     count = len(token) - size + 1
     if count <= 0:
-        return [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64), []]
+        return [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64), [], np.zeros(0, np.int64)]
     window = np.zeros(count, dtype=np.uint64)
     for k in range(size):
         window = window * np.uint64(0x9E3779B97F4A7C15) + token[k:k + count]
@@ -77,11 +79,12 @@ def template_windows(texts: pa.Array, keep=None, size: int = WINDOW, least_plain
     at = np.flatnonzero(good)
     values = [[raw[start[j]:end[j]].tobytes().decode("utf-8", "replace").lower()
                for j in range(i, i + size) if kind[j] != PLAIN] for i in at]
-    return [text[at], at - np.searchsorted(text, text[at]), window[at], values]
+    begin = np.searchsorted(text, text[at])
+    return [text[at], at - begin, window[at], values, np.searchsorted(text, text[at], side="right") - begin]
 
 
 def _windows(rows: DataFrame, key: str, size: int, present: np.ndarray | None = None) -> DataFrame:
-    """(key, at, window, slots) of every template window, or of those whose bit in ``present`` is set."""
+    """(key, at, window, slots, n_words) of every template window, or of those whose bit in ``present`` is set."""
     shared = None if present is None else rows.sparkSession.sparkContext.broadcast(present)
 
     def keep(hashes: np.ndarray) -> np.ndarray:
@@ -91,14 +94,15 @@ def _windows(rows: DataFrame, key: str, size: int, present: np.ndarray | None =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", most_rows=4096):
-                text, at, window, slots = template_windows(part.column("text"), shared and keep, size)
+                text, at, window, slots, n_words = template_windows(part.column("text"), shared and keep, size)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(key).take(pa.array(text)), pa.array(at), pa.array(window.view(np.int64)),
-                     pa.array(slots, pa.list_(pa.string()))], names=[key, "at", "window", "slots"])
+                     pa.array(slots, pa.list_(pa.string())), pa.array(n_words)],
+                    names=[key, "at", "window", "slots", "n_words"])
 
     kind = rows.schema[key].dataType.simpleString()
     return rows.select(key, "text").filter(F.col("text").isNotNull()).mapInArrow(
-        run, f"{key} {kind}, at long, window long, slots array<string>")
+        run, f"{key} {kind}, at long, window long, slots array<string>, n_words long")
 
 
 def _present(windows: DataFrame) -> np.ndarray:
@@ -119,25 +123,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFra
     """(doc_id, item_id, n_windows, share) of each document that holds windows of a benchmark item.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; share is the
-    part of the item's windows that was found.  Null texts, and items with
+    part of the item's words that the windows found at one alignment cover.  Null texts, and items with
     fewer than ``size`` words, match nothing.  Rows with the same doc_id count
     as one document.  A fixed-size filter made from the items keeps other
     windows from being shuffled; what it lets through by chance, the join drops.
     """
     wanted = _windows(items, "item_id", size).distinct().select(
-        "item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
-    found = _windows(docs, "doc_id", size, _present(wanted))
+        "item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"), "n_words")
+    found = _windows(docs, "doc_id", size, _present(wanted)).drop("n_words")
     pairs = found.join(wanted, "window")
     aligned = pairs.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("n_windows"),
+        F.countDistinct("item_at").alias("n_windows"), F.max("n_words").alias("n_words"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(
+            F.sequence("item_at", F.col("item_at") + size - 1))))).alias("covered"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("changes"))
     consistent = F.size("changes") == F.size(F.array_distinct(F.col("changes.item_slots")))
-    total = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
-    return aligned.filter(consistent).groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows")).join(
-        total, "item_id").select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("total")).alias("share"))
+    return aligned.filter(consistent).groupBy("doc_id", "item_id").agg(
+        F.max("n_windows").alias("n_windows"), F.max(F.col("covered") / F.col("n_words")).alias("share"))
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without a doc_id stay."""
-    leaked = find_leaks(docs, items, size).select(F.col("doc_id").alias("_leaked")).distinct()
+def drop_leaks(docs: DataFrame, items: DataFrame, size: int = WINDOW, least_share: float = LEAST_SHARE) -> DataFrame:
+    """``docs`` without those that hold ``least_share`` of a benchmark item or more; rows without a doc_id stay."""
+    leaked = find_leaks(docs, items, size).filter(F.col("share") >= least_share).select(F.col("doc_id").alias("_leaked")).distinct()
     return docs.join(leaked, docs["doc_id"] == F.col("_leaked"), "left_anti")

@@ -203,6 +203,15 @@ def test_reworded_questions_are_found_if_their_slots_agree(spark):
     assert {r["doc_id"] for r in decontamination.drop_leaks(table, items).collect()} == {1, 2, 3, 4}
 
 
+def test_a_common_phrase_of_an_item_is_no_leak(spark):
+    item = ("at the end of the day it was clear that a farmer who sells half of the eggs "
+            "and then gives away two more must have started with an even number")
+    texts = ["we were tired but at the end of the day it was all worth the long walk", f"question: {item}, right?"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.drop_leaks(table, items).collect()] == [0]
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # All persons, numbers and tokens here are made up for the test.
     texts = ["Mr. Tom Smith, tom@mail.example.com, +1 (415) 555-1234. Smith called.",
