@@ -77,16 +77,41 @@ def fold(raw: np.ndarray) -> np.ndarray:
     return low
 
 
-def words_of(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
-    """Runs of bytes for which the 256-entry table ``is_word`` is true, never across two texts."""
+def unspaced(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces start, and which bytes are East Asian punctuation.
+
+    These are Chinese characters, kana, Thai, Lao, Burmese and Khmer, all of three or four UTF-8 bytes.
+    """
+    lead = np.flatnonzero(raw >= 0xE0)
+    padded = np.concatenate([raw, np.zeros(2, np.uint8)])
+    a, b, c = padded[lead], padded[lead + 1], padded[lead + 2]
+    marks = ((a == 0xE3) & (b == 0x80) & ((c <= 0x84) | (c >= 0x88))) | (
+        (a == 0xEF) & (((b == 0xBC) & ((c <= 0x8F) | (c >= 0x9A) & (c <= 0xA0))) | ((b == 0xBD) & (c >= 0x9B) & (c <= 0xA5))))
+    alone = ((a >= 0xE3) & (a <= 0xE9) | (a == 0xE0) & (b >= 0xB8) & (b <= 0xBB) | (a == 0xF0) & (b >= 0xA0)
+             | (a == 0xE1) & ((b >= 0x80) & (b <= 0x82) | (b == 0x9E) | (b == 0x9F))) & ~marks
+    punctuation = np.zeros(len(raw) + 2, dtype=bool)
+    for k in range(3):
+        punctuation[lead[marks] + k] = True
+    return lead[alone], punctuation[:len(raw)]
+
+
+def words_of(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, split_unspaced: bool = False) -> Words:
+    """Runs of bytes for which the 256-entry table ``is_word`` is true, never across two texts.
+
+    With ``split_unspaced``, each character of a script without spaces is a word.
+    """
     inside = is_word[raw]
+    cuts = offsets[1:-1]
+    if split_unspaced:
+        alone, punctuation = unspaced(raw)
+        inside &= ~punctuation
+        cuts = np.concatenate([cuts, alone, alone + np.where(raw[alone] >= 0xF0, 4, 3)])
     if not inside.any():
         none = np.zeros(0, np.int64)
         return Words(none, none, none.astype(np.uint64), none)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
-    cuts = offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(raw))]
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]

@@ -212,6 +212,20 @@ def test_a_common_phrase_of_an_item_is_no_leak(spark):
     assert [r["doc_id"] for r in decontamination.drop_leaks(table, items).collect()] == [0]
 
 
+def test_short_and_unspaced_items_and_items_full_of_slots_are_found(spark):
+    # The questions are made up for the test.
+    items = ["Who wrote the play Hamlet?", "Add 12 and 3,450 and 77 and 8 and 91 and 1,206 and 5", "红楼梦的作者是谁？", "",
+             "小明有三个苹果，他把其中两个送给了小红，请问他还剩几个苹果？"]
+    texts = [f"Today's quiz: {items[0].lower()} Nobody knew.", f"Task. {items[1]}.", f"请回答：{items[2]}谢谢", "x",
+             f"老师问大家：{items[4]}没有人回答。", "Who wrote the play Macbeth?",
+             items[1].replace("450", "451"), "红楼梦的主角是谁？", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(table, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.filter("share = 1").collect()} == {(i, i) for i in (0, 1, 2, 4)}
+    assert {r["doc_id"] for r in decontamination.drop_leaks(table, items=spark.createDataFrame(
+        list(enumerate(items)), "item_id long, text string")).collect()} == {3, 5, 6, 7, 8}
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # All persons, numbers and tokens here are made up for the test.
     texts = ["Mr. Tom Smith, tom@mail.example.com, +1 (415) 555-1234. Smith called.",
