@@ -1,7 +1,7 @@
 """Replace personal data with surrogates that keep its type and format.
 
 E-mail addresses, phone and card numbers, IP addresses, secret hex tokens and
-names behind a form of address are found by pattern.  Each distinct entity of
+names behind a form of address or a common given name are found by pattern.  Each distinct entity of
 the corpus gets one surrogate, derived from a secret key: letters become
 letters, digits digits, and names become names of the same gender and script.
 Equal entities keep equal surrogates in every document, in any spelling of
@@ -22,10 +22,35 @@ CARD = r"(?<![\p{L}\p{N}])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\p{N})"
 #: Groups of digits may have up to six signs between them, as in badly extracted text.
 PHONE = (r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[^\p{L}\p{N}\n]{0,6})?\(?\d{3}[^\p{L}\p{N}\n]{1,6}\d{3}[^\p{L}\p{N}\n]{1,6}\d{3,4}"
-         r"(?![\p{L}\p{N}])|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?![\p{L}\p{N}])")
+         r"(?![\p{L}\p{N}])|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?![\p{L}\p{N}])"
+         r"|(?<![\p{L}\p{N}.,])[01]?\d{10}(?![\p{L}\p{N}])")
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|paní|г-жа|госпожа"
 MALE = "Mr|Mister|Herr|Señor|Sr|Monsieur|pan|г-н|господин"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+TITLE = rf"(?:(?:{FEMALE}|{MALE}|Dr|Doctor|Doktor|Prof|Professor|Sir|Dame|Lady|Lord|д-р|доктор|профессор)\.? )"
+#: Given names that show a person without a form of address; words that often start a sentence are not among them.
+FEMALE_GIVEN = (
+    "Alice Alexandra Amanda Amy Ana Andrea Angela Anita Anja Anke Ann Anna Anne Annette Antonia Barbara Beatriz Birgit "
+    "Brigitte Camille Carla Carmen Carol Caroline Catherine Charlotte Chloé Christine Claire Claudia Cristina Deborah "
+    "Diana Dorothy Elena Elisabeth Elizabeth Emily Emma Eva Françoise Gabriele Hannah Heike Helen Helena Ingrid Isabel "
+    "Isabelle Jana Jane Janet Jennifer Jessica Joan Johanna Julia Julie Karen Karin Katharina Katherine Kathleen Kateřina "
+    "Laura Lena Linda Lisa Lucía Lucie Margaret Maria María Marie Marta Martina Mary Melissa Michelle Monika Nancy Natalia "
+    "Nathalie Nicole Olga Olivia Pamela Patricia Paula Petra Pilar Rachel Rebecca Renate Ruth Sabine Sandra Sara Sarah "
+    "Sharon Silvia Sophia Sophie Stephanie Susan Susanne Sylvie Teresa Ursula Valérie Vanessa Veronika Victoria Virginia "
+    "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна").split()
+MALE_GIVEN = (
+    "Aaron Adam Alan Alejandro Alexander Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernd Brian Bruno Carl "
+    "Carlos Charles Christian Christopher Daniel David Dennis Diego Dieter Donald Edward Emil Eric Erik Felix Fernando "
+    "Florian Francisco François Frank Frédéric Gary George Gerald Gregory Günter Hans Heinrich Henri Henry Jack Jacob "
+    "Jacques James Jan Jason Javier Jean Jeffrey Jerry Jiří Joachim Johannes John Jonathan José Joseph Joshua Juan Jürgen "
+    "Karl Keith Kenneth Kevin Klaus Lars Larry Laurent Louis Luc Luis Lukas Manuel Marc Marco Markus Martin Matthew Matthias "
+    "Michael Michel Miguel Nicholas Nicolas Olivier Oliver Pablo Patrick Paul Pedro Peter Petr Philip Philippe Pierre Rafael "
+    "Ralf Raymond Richard Robert Roger Ronald Ryan Samuel Scott Sebastian Stefan Stephen Steven Thomas Timothy Tobias Tom "
+    "Tomáš Uwe Walter Werner William Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей").split()
+WORD = r"\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’-]\p{L}{2,})*"
+#: Grouped by first letter, so that most words are passed over after one comparison.
+GIVEN = "|".join(f"{first}(?:{'|'.join(n[1:] for n in FEMALE_GIVEN + MALE_GIVEN if n[0] == first)})"
+                 for first in sorted({n[0] for n in FEMALE_GIVEN + MALE_GIVEN}))
+NAME = rf"(?<!\p{{L}})(?:{TITLE}+{WORD}(?: {WORD})?|(?=\p{{Lu}})(?:{GIVEN})(?:[ -](?:{GIVEN}))? {WORD})"
 ANY = "|".join([EMAIL, TOKEN, CARD, ADDRESS, PHONE, NAME])
 
 #: Syllables that names are made of, per script.
@@ -55,9 +80,9 @@ def _entities(match: Column, people: Column) -> Column:
 
 
 def _people(match: Column) -> Column:
-    """(kind, value) of the names behind a form of address: the last is the family name."""
-    words = F.split(F.regexp_replace(match, rf"^(?:{FEMALE}|{MALE})\.? ", ""), " ")
-    given = F.when(match.rlike(rf"^(?:{FEMALE})\b"), "female").otherwise("male")
+    """(kind, value) of the names in a match: the last is the family name."""
+    words = F.split(F.regexp_replace(match, f"^{TITLE}+", ""), " ")
+    given = F.when(match.rlike(rf"^(?:{FEMALE})\b") | words[0].isin(FEMALE_GIVEN), "female").otherwise("male")
     return F.transform(words, lambda w, i: F.struct(
         F.when(i == F.size(words) - 1, "family").otherwise(given).alias("kind"), F.lower(w).alias("value")))
 
@@ -130,20 +155,22 @@ def _rendered(match: Column, surrogates: Column) -> Column:
     digits = F.array_join(F.transform(F.split(match, ""), lambda c, i: F.when(
         c.rlike(r"\d"), F.substring(first, F.length(F.regexp_replace(F.substring(match, F.lit(1), i + 1), r"\D", "")), F.lit(1))
     ).otherwise(c)), "")
-    title = F.regexp_extract(match, rf"^(?:(?:{FEMALE}|{MALE})\.? )?", 0)
+    title = F.regexp_extract(match, f"^{TITLE}*", 0)
+    name = F.array_join(surrogates, " ")
     shouted = (match == F.upper(match)) & match.rlike(r"\p{L}")
     return (F.when(_is(match, f"{EMAIL}|{TOKEN}"), F.when(shouted, F.upper(first)).otherwise(first))
             .when(_is(match, ADDRESS), first)
             .when(match.rlike(r"\d"), digits)
-            .otherwise(F.concat(title, F.initcap(F.array_join(surrogates, " ")))))
+            .otherwise(F.concat(title, F.when(shouted, F.upper(name)).when(match == F.lower(match), name).otherwise(F.initcap(name)))))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and a column n_replaced; rows and other columns stay.
 
     ``key`` is a secret: the same key gives the same surrogates in every run
-    over the same documents.  A name found behind a form of address is also
-    replaced where it stands alone later in the same document.  Null texts
+    over the same documents.  A name found once is also replaced where it
+    stands alone in the same document, in capitals or small letters; names of
+    up to three letters only with a capital, since many are ordinary words.  Null texts
     stay null.  Only documents with personal data are shuffled.
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
@@ -154,9 +181,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     people = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(f"({NAME})"), F.lit(0)), _people))
     rows = docs.filter(found).select(F.struct(*names).alias("row"), "text", F.xxhash64("doc_id", "text").alias("text_key"),
                                      F.array_distinct(people).alias("people"))
-    alone = F.array_join(F.transform("people", lambda p: F.initcap(p["value"])), "|")
+    # Longer names first, so that a double name is not taken for its first half.
+    values = F.array_sort(F.transform("people", lambda p: p["value"]), lambda a, b: F.length(b) - F.length(a))
+    alone = F.array_join(F.transform(values, lambda v: F.when(
+        F.length(v) < 4, F.concat(F.lit(r"(?-i:(?=\p{Lu}))"), v)).otherwise(v)), "|")
     pattern = F.when(F.size("people") == 0, F.lit(ANY)).otherwise(
-        F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), alone, F.lit(r")(?!\p{L})")))
+        F.concat(F.lit(ANY + r"|(?<!\p{L})(?iu:"), alone, F.lit(r")(?!\p{L})")))
     rows = scratch.write(rows.withColumn("pattern", pattern).select(
         "row", "text_key", "people", F.split("text", F.col("pattern")).alias("between"),
         F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("matches")), "rows")

@@ -242,6 +242,20 @@ def test_surrogates_keep_format_and_identity(spark):
     assert digits[0] == digits[1]
 
 
+def test_names_in_any_spelling_and_plain_phone_numbers_are_replaced(spark):
+    # All persons and numbers here are made up for the test.
+    texts = ["Mr. McDonald met Mrs. O'Brien and Frau Weber-Lange. McDonald left, O'Brien and Weber-Lange stayed. MCDONALD! mcdonald",
+             "Anna Weber wrote a letter to Prof. Dr. Lindqvist. Weber's letter was long.", "call 4155551234 today",
+             "Mr. Do said so. What do they want?"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in surrogates.replace_personal_data(table, "secret").orderBy("doc_id").collect()]
+    for secret in ("mcdonald", "brien", "weber", "lange", "anna", "lindqvist", "4155551234"):
+        assert secret not in " ".join(found).lower()
+    assert found[1].endswith("'s letter was long.") and " wrote a letter to Prof. Dr. " in found[1]
+    assert found[2].startswith("call ") and found[2].endswith(" today") and len(found[2]) == len(texts[2])
+    assert found[3].endswith(" said so. What do they want?") and "Mr. Do " not in found[3]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     from flatwatch.llm.scratch import Scratch
 
