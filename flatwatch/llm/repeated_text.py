@@ -1,11 +1,7 @@
-"""Remove long byte strings that occur more than once in a corpus: prefix doubling, distributed over Spark.
+"""Remove long byte strings that occur more than once in a corpus, found by anchors and rolling hashes.
 
-Prefix doubling names the strings of a fixed length at each position, then
-joins two names at a growing offset into the name of a string twice as long,
-and drops positions as soon as their name is unique.  Names here are hashes,
-so a round is one sum by name and needs no global order.
-
-Most positions never enter a round.  Of the shorter strings (five eighths of
+Strings of the full length are named by a rolling hash, so equal ones are found
+by one sum per name, without a global order.  Most positions are never named.  Of the shorter strings (five eighths of
 the length) inside every full-length string, the one with the smallest hash is
 its anchor; equal strings have equal anchors, so a position can repeat only if
 its anchor does.  Neighbouring positions share an anchor and form a run:
