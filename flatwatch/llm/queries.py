@@ -18,6 +18,7 @@ from flatwatch.llm import (
     languages,
     line_templates,
     mixing,
+    packing,
     repeated_text,
     simhash,
     surrogates,
@@ -98,3 +99,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, out = stored(spark, data_dir, "documents"), held_out(4, 2)
     predicted = languages.predict_languages(docs, languages.fit_languages(docs.filter(~out)))
     return predicted.select("doc_id", out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048; TOKENIZER_DIR names the tokenizer's folder."""
+    return packing.summarise_pieces(packing.pack_documents(stored(spark, data_dir, "documents"), packing.default_tokenizer()))

@@ -16,6 +16,7 @@ from flatwatch.llm import (
     languages,
     line_templates,
     mixing,
+    periodic_runs,
     repeated_text,
     simhash,
     surrogates,
@@ -306,6 +307,7 @@ OPERATORS = {
     "known languages": lambda d, s: languages.keep_languages(d, languages.fit_languages(d), 0.2),
     "toxicity": lambda d, s: toxicity.score_toxicity(d, toxicity.fit_toxicity(d.withColumn("toxic", F.lit(1)))),
 }
+OPERATORS["runs"] = lambda d, s: periodic_runs.collapse_runs(d)
 PER_ROW = set(OPERATORS) - {"one of each group", "mix", "known languages"}
 
 
