@@ -60,7 +60,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing repeated 400-byte strings takes from each document, with a checksum of the rest."""
-    return repeated_text.remove_repeats(stored(spark, data_dir, "documents")).drop("kept")
+    return repeated_text.remove_repeats(stored(spark, data_dir, "documents"), with_text=False)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ its anchor does.  Neighbouring positions share an anchor and form a run:
    position by position, and one of them stands for all from here on.
 3. What is left is named at each position by its full-length string.
 
-Names have 64 bits: of a billion compared positions, about one in forty runs holds a false match.
+Two strings count as equal if their anchors' names and their own agree, 128 bits in all.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from flatwatch.llm.scratch import Scratch
 from flatwatch.llm.textarrays import BASE, BYTE_VALUES, INVERSE, mix, powers, slices, text_buffers
 
 LENGTH = 400
+#: Bytes of text whose strings are hashed at once.
+SLICE = 1 << 17
 
 
 class Names:
@@ -53,9 +55,8 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def runs_of(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+def runs_of(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of string starts with one anchor: (text, start, count, anchor name, name of the covered text)."""
-    raw, offsets = text_buffers(texts)
     part = max(1, length * 5 // 8)
     if len(raw) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
@@ -65,7 +66,7 @@ def runs_of(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     # The place in the low half breaks ties to the left, as it would in any copy of the string.
     anchor = sliding_least((short >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64), length - part + 1)
     anchor = (anchor & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))[:len(anchor)]
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
     starts = np.flatnonzero(np.arange(len(anchor)) + length <= offsets[text + 1])
     if not len(starts):
         return tuple(np.zeros(0, np.int64) for _ in range(5))
@@ -83,12 +84,17 @@ def anchored_runs(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", most_rows=4096):
-                text, start, count, anchor, covered = runs_of(part.column("text"), length)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc").take(pa.array(text)), pa.array(start.astype(np.int32)),
-                     pa.array(count.astype(np.int32)), pa.array(anchor), pa.array(covered)],
-                    names=["doc", "start", "count", "anchor", "covered"])
+            for part in slices(batch, "text", SLICE, most_rows=4096):
+                raw, offsets = text_buffers(part.column("text"))
+                # A text longer than a slice is cut; the cuts overlap, so that every string lies whole in one.
+                for at in range(0, max(1, len(raw)), SLICE if len(offsets) == 2 else len(raw) + 1):
+                    inside = raw[at:at + SLICE + length - 1] if len(offsets) == 2 else raw
+                    text, start, count, anchor, covered = runs_of(
+                        inside, np.array([0, len(inside)]) if len(offsets) == 2 else offsets, length)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc").take(pa.array(text)), pa.array((start + at).astype(np.int32)),
+                         pa.array(count.astype(np.int32)), pa.array(anchor), pa.array(covered)],
+                        names=["doc", "start", "count", "anchor", "covered"])
 
     return docs.mapInArrow(run, "doc long, start int, count int, anchor long, covered long")
 
@@ -118,11 +124,12 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
 
 
 def _ranges(value: pa.Scalar) -> np.ndarray:
-    """An array of (start, count) structs as rows of numbers."""
+    """An array of (start, count, anchor) or (start, count) structs as rows of numbers, by start."""
     found = value.values
     if found is None or not len(found):
         return np.zeros((0, 2), dtype=np.int64)
-    return np.column_stack([found.field(0).to_numpy(), found.field(1).to_numpy()]).astype(np.int64)
+    rows = np.column_stack([found.field(k).to_numpy() for k in range(found.type.num_fields)]).astype(np.int64)
+    return rows[np.argsort(rows[:, 0], kind="stable")]
 
 
 def _position_names(length: int):
@@ -130,25 +137,29 @@ def _position_names(length: int):
         for batch in batches:
             docs = batch.column("doc").to_numpy()
             for doc, text, ranges in zip(docs, _unpacked(batch), batch.column("ranges"), strict=True):
-                start = np.concatenate([np.arange(s, s + n) for s, n in _ranges(ranges)])
-                names = Names(np.frombuffer(text, np.uint8)).of(start, start + length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), doc)), pa.array(start.astype(np.int32)),
-                     pa.array(names.view(np.int64))], names=["doc", "start", "name"])
+                ranges = _ranges(ranges)
+                for own in np.split(ranges, np.flatnonzero(np.diff(ranges[:, 0] // SLICE)) + 1):
+                    low = own[0, 0]
+                    start = np.concatenate([np.arange(s, s + n) for s, n, _ in own - [low, 0, 0]])
+                    names = Names(np.frombuffer(text[low:low + start.max() + length], np.uint8)).of(start, start + length)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(start), doc)), pa.array((start + low).astype(np.int32)),
+                         pa.array(np.repeat(own[:, 2], own[:, 1])), pa.array(names.view(np.int64))],
+                        names=["doc", "start", "anchor", "name"])
 
     return run
 
 
-def cut(text: bytes, ranges: np.ndarray, length: int) -> tuple[int, int, bytes]:
-    """Bytes and maximal spans covered by strings that start in ``ranges``, and the text without them."""
+def cut(text: bytes, ranges: np.ndarray, length: int) -> tuple[int, int, list[memoryview]]:
+    """Bytes and maximal spans covered by strings that start in ``ranges``, and the parts of the text between them."""
+    whole = memoryview(text)
     if not len(ranges):
-        return 0, 0, text
-    edge = np.zeros(len(text) + 1, dtype=np.int64)
-    np.add.at(edge, ranges[:, 0], 1)
-    np.add.at(edge, np.minimum(ranges[:, 0] + ranges[:, 1] - 1 + length, len(text)), -1)
-    covered = np.cumsum(edge[:-1]) > 0
-    spans = int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum())
-    return int(covered.sum()), spans, np.frombuffer(text, np.uint8)[~covered].tobytes()
+        return 0, 0, [whole]
+    end = np.maximum.accumulate(ranges[:, 0] + ranges[:, 1] - 1 + length)
+    first = np.concatenate([[True], ranges[1:, 0] > end[:-1]])
+    start, end = ranges[first, 0], end[np.append(first[1:], True)]
+    kept = [whole[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(text)], strict=True)]
+    return int((end - start).sum()), len(start), kept
 
 
 def repeated_starts(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
@@ -159,20 +170,20 @@ def repeated_starts(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame
     shared = scratch.write(runs.join(anchors, "anchor", "left_semi"), "shared-anchors")
     scratch.remove("runs")
     kinds = scratch.write(shared.groupBy("anchor", "covered").agg(
-        F.count("*").alias("runs"), F.min(F.struct("doc", "start", "count")).alias("first")), "kinds")
+        F.count("*").alias("runs"), F.min(F.struct("doc", "start", "count", "anchor")).alias("first")), "kinds")
     whole = shared.join(kinds.filter("runs > 1"), ["anchor", "covered"], "left_semi").select("doc", "start", "count")
     varied = scratch.write(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "varied")
     open_runs = kinds.join(varied, "anchor", "left_semi").select("first.*").groupBy("doc").agg(
-        F.collect_list(F.struct("start", "count")).alias("ranges"))
+        F.collect_list(F.struct("start", "count", "anchor")).alias("ranges"))
     positions = scratch.write(packed(docs).join(open_runs, "doc").mapInArrow(
-        _position_names(length), "doc long, start int, name long"), "positions")
-    again = scratch.write(positions.groupBy("name").count().filter("count > 1").select("name"), "again")
-    single = positions.join(again, "name", "left_semi").select("doc", "start", F.lit(1).alias("count"))
+        _position_names(length), "doc long, start int, anchor long, name long"), "positions")
+    again = scratch.write(positions.groupBy("anchor", "name").count().filter("count > 1").select("anchor", "name"), "again")
+    single = positions.join(again, ["anchor", "name"], "left_semi").select("doc", "start", F.lit(1).alias("count"))
     return whole.union(single)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per row: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept, the remaining bytes.
+def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True) -> DataFrame:
+    """Per row: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and, ``with_text``, kept: the remaining bytes.
 
     Every byte covered by a string of ``length`` bytes that also starts
     anywhere else, in the same text or another, is removed; strings are judged
@@ -189,15 +200,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                found = [(len(text), *cut(text, _ranges(ranges), length))
-                         for text, ranges in zip(_unpacked(part), part.column("ranges"), strict=True)]
-                size, removed, spans, kept = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), pa.array(size), pa.array(removed), pa.array(spans),
-                     pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
+            for at in range(0, len(batch), 256):
+                part, found = batch.slice(at, 256), []
+                for text, ranges in zip(_unpacked(part), part.column("ranges"), strict=True):
+                    removed, spans, kept = cut(text, _ranges(ranges), length)
+                    digest = hashlib.sha256()
+                    for k in kept:
+                        digest.update(k)
+                    found.append((len(text), removed, spans, digest.hexdigest(), b"".join(kept) if with_text else None))
+                size, removed, spans, digests, kept = zip(*found, strict=True)
+                columns = [part.column("doc"), pa.array(size), pa.array(removed), pa.array(spans), pa.array(digests)]
+                yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.binary())] * with_text, names=names)
+
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text
     return packed(rows).join(ranges, "doc", "left").mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text)
