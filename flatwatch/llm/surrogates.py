@@ -5,8 +5,9 @@ names behind a form of address or a common given name are found by pattern.  Eac
 the corpus gets one surrogate, derived from a secret key: letters become
 letters, digits digits, and names become names of the same gender and script.
 Equal entities keep equal surrogates in every document, in any spelling of
-case or punctuation, and different entities never share one: surrogates that
-collide with each other or with a real entity are drawn again.
+case or punctuation, and different entities never share one.  Card and phone
+numbers are permuted among all numbers of their length, which cannot collide;
+other surrogates that collide with each other or with a real entity are drawn again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from flatwatch.llm.scratch import Scratch
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+# Repeated groups are bounded throughout, since the regex engine takes stack space for every repeat.
+#: A host has 127 parts at most.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,126}\p{L}{2,}"
 TOKEN = r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])"
 CARD = r"(?<![\p{L}\p{N}])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\p{N})"
@@ -46,11 +49,11 @@ MALE_GIVEN = (
     "Michael Michel Miguel Nicholas Nicolas Olivier Oliver Pablo Patrick Paul Pedro Peter Petr Philip Philippe Pierre Rafael "
     "Ralf Raymond Richard Robert Roger Ronald Ryan Samuel Scott Sebastian Stefan Stephen Steven Thomas Timothy Tobias Tom "
     "Tomáš Uwe Walter Werner William Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей").split()
-WORD = r"\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’-]\p{L}{2,})*"
+WORD = r"\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’-]\p{L}{2,}){0,4}"
 #: Grouped by first letter, so that most words are passed over after one comparison.
 GIVEN = "|".join(f"{first}(?:{'|'.join(n[1:] for n in FEMALE_GIVEN + MALE_GIVEN if n[0] == first)})"
                  for first in sorted({n[0] for n in FEMALE_GIVEN + MALE_GIVEN}))
-NAME = rf"(?<!\p{{L}})(?:{TITLE}+{WORD}(?: {WORD})?|(?=\p{{Lu}})(?:{GIVEN})(?:[ -](?:{GIVEN}))? {WORD})"
+NAME = rf"(?<!\p{{L}})(?:{TITLE}{{1,4}}{WORD}(?: {WORD})?|(?=\p{{Lu}})(?:{GIVEN})(?:[ -](?:{GIVEN}))? {WORD})"
 ANY = "|".join([EMAIL, TOKEN, CARD, ADDRESS, PHONE, NAME])
 
 #: Syllables that names are made of, per script.
@@ -81,7 +84,7 @@ def _entities(match: Column, people: Column) -> Column:
 
 def _people(match: Column) -> Column:
     """(kind, value) of the names in a match: the last is the family name."""
-    words = F.split(F.regexp_replace(match, f"^{TITLE}+", ""), " ")
+    words = F.split(F.regexp_replace(match, f"^{TITLE}{{1,4}}", ""), " ")
     given = F.when(match.rlike(rf"^(?:{FEMALE})\b") | words[0].isin(FEMALE_GIVEN), "female").otherwise("male")
     return F.transform(words, lambda w, i: F.struct(
         F.when(i == F.size(words) - 1, "family").otherwise(given).alias("kind"), F.lower(w).alias("value")))
@@ -96,14 +99,13 @@ def _surrogate(kind: Column, value: Column, stream: Column, attempt: int) -> Col
     """A surrogate for one entity, in the entity's own lower-case form."""
     letters = F.split(value, "")
 
-    def spell(hexadecimal: bool, keep_first: bool) -> Column:
+    def spell(hexadecimal: bool) -> Column:
         def char(c: Column, i: Column) -> Column:
-            drawn = (F.substring(F.lit("0123456789abcdef"), _draw(stream, i, 16) + 1, F.lit(1)) if hexadecimal else
-                     F.when(c.rlike(r"\d"), _draw(stream, i, 10).cast("string"))
-                     .when(c.rlike(r"\p{IsCyrillic}"), F.substring(F.lit("абвгдежзиклмнопрстуфхц"), _draw(stream, i, 22) + 1, F.lit(1)))
-                     .when(c.rlike(r"\p{L}"), F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), _draw(stream, i, 26) + 1, F.lit(1)))
-                     .otherwise(c))
-            return F.when(i == 0, c).otherwise(drawn) if keep_first else drawn
+            return (F.substring(F.lit("0123456789abcdef"), _draw(stream, i, 16) + 1, F.lit(1)) if hexadecimal else
+                    F.when(c.rlike(r"\d"), _draw(stream, i, 10).cast("string"))
+                    .when(c.rlike(r"\p{IsCyrillic}"), F.substring(F.lit("абвгдежзиклмнопрстуфхц"), _draw(stream, i, 22) + 1, F.lit(1)))
+                    .when(c.rlike(r"\p{L}"), F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), _draw(stream, i, 26) + 1, F.lit(1)))
+                    .otherwise(c))
 
         return F.array_join(F.transform(letters, char), "")
 
@@ -120,17 +122,41 @@ def _surrogate(kind: Column, value: Column, stream: Column, attempt: int) -> Col
         return F.concat(body, F.when(kind == "female", ends[0]).when(kind == "male", ends[1]).otherwise(ends[2]))
 
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(stream, i, 254) + 1).cast("string")), ".")
-    return F.when(kind == "email", email).when(kind == "token", spell(True, False)).when(
-        kind == "address", octets).when(kind.isin("card", "phone"), spell(False, True)).when(
-        value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")), spell(False, False), top
+    return F.when(kind == "email", email).when(kind == "token", spell(True)).when(
+        kind == "address", octets).when(
+        value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")), spell(False), top
+
+
+def _permuted(kind: Column, digits: Column, key: str) -> Column:
+    """Another number of the same length and first digit; different numbers stay different.
+
+    The halves of the other digits are shifted in turn by a keyed hash of the other half.
+    """
+    size = F.length(digits) - 1
+    sizes = [F.floor(size / 2), size - F.floor(size / 2)]
+    halves = [F.substring(digits, F.lit(2), sizes[0].cast("int")), F.substring(digits, (sizes[0] + 2).cast("int"), sizes[1].cast("int"))]
+    for turn in range(4):
+        one = turn % 2
+        stream = F.sha2(F.concat_ws("|", F.lit(key), kind, size.cast("string"), F.lit(str(turn)), halves[1 - one]), 256)
+        shift = F.conv(F.substring(stream, 1, 14), 16, 10).cast("long")
+        moved = (halves[one].cast("long") + shift) % F.pow(F.lit(10), sizes[one]).cast("long")
+        halves[one] = F.lpad(moved.cast("string"), sizes[one].cast("int"), "0")
+    return F.concat(F.substring(digits, 1, 1), *halves)
 
 
 def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """(kind, value, surrogate) for each distinct entity, without two equal surrogates of a kind.
 
-    Entities whose draw is already taken, drawn by a smaller entity, or itself
-    an entity of the corpus are drawn again until none is left.
+    Numbers are permuted.  Other entities whose draw is already taken, drawn by a
+    smaller entity, or itself an entity of the corpus are drawn again until none
+    is left; names and e-mail addresses grow longer meanwhile.
     """
+    is_number = F.col("kind").isin("card", "phone")
+    numbers = entities.filter(is_number).withColumn("surrogate", _permuted(F.col("kind"), F.col("value"), key))
+    return numbers.union(_drawn_surrogates(entities.filter(~is_number), key, scratch))
+
+
+def _drawn_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     waiting, taken, attempt = entities, None, 0
     while True:
         stream = F.sha2(F.concat_ws("|", F.lit(key), "kind", "value", F.lit(str(attempt))), 512)
@@ -155,7 +181,7 @@ def _rendered(match: Column, surrogates: Column) -> Column:
     digits = F.array_join(F.transform(F.split(match, ""), lambda c, i: F.when(
         c.rlike(r"\d"), F.substring(first, F.length(F.regexp_replace(F.substring(match, F.lit(1), i + 1), r"\D", "")), F.lit(1))
     ).otherwise(c)), "")
-    title = F.regexp_extract(match, f"^{TITLE}*", 0)
+    title = F.regexp_extract(match, f"^{TITLE}{{0,4}}", 0)
     name = F.array_join(surrogates, " ")
     shouted = (match == F.upper(match)) & match.rlike(r"\p{L}")
     return (F.when(_is(match, f"{EMAIL}|{TOKEN}"), F.when(shouted, F.upper(first)).otherwise(first))
