@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatwatch.llm.textarrays import fold, slices, text_buffers
-from flatwatch.llm.toxicity import LETTERS
+from flatwatch.llm.textarrays import LETTERS, fold, slices, text_buffers
 
 UNKNOWN = "und"
 #: Columns per n-gram length; longer n-grams are hashed.

@@ -18,6 +18,10 @@ INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(20240131).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Folded bytes without digits and signs: letters stay, every other ASCII byte is a space.
+LETTERS = np.full(256, 32, dtype=np.uint8)
+LETTERS[97:123] = np.arange(97, 123)
+LETTERS[128:] = np.arange(128, 256)
 
 
 def powers(base: int, n: int) -> np.ndarray:

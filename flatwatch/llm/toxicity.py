@@ -1,6 +1,8 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
 
-Both models predict a byte of folded text from the three before it.  Counts
+Both models predict a letter of folded text from the three before it.  Texts
+are folded to an alphabet of 64 signs, so that all strings of four letters fit
+into one table of fixed size, none dropped and none sharing its place.  Counts
 are the class's own; what discounting frees goes to one lower order that both
 classes share, the number of different bytes seen before each shorter string.
 A rare expression is therefore judged by its parts, and a string seen in
@@ -14,14 +16,17 @@ on labelled texts that the counts have not seen turns it into a probability.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatwatch.llm.scratch import Scratch
 from flatwatch.llm.textarrays import fold, slices, text_buffers
 
 ORDER = 4
@@ -30,52 +35,62 @@ WINDOW = 8
 #: The share of windows that counts as a text's most toxic ones.
 WORST_SHARE = 30
 THRESHOLD = 0.7
-#: Strings the models hold at most, the most frequent first.
-MOST_STRINGS = 2_000_000
 #: Labelled texts the logistic curve is fitted on at most.
 CURVE_SAMPLE = 20_000
-SLOTS = 1 << 22
+#: Signs of the models' alphabet, a power of two.
+SIGN_BITS = 6
 
-#: Letters stay, every other ASCII byte is a space.
-LETTERS = np.full(256, 32, dtype=np.uint8)
-LETTERS[97:123] = np.arange(97, 123)
-LETTERS[128:] = np.arange(128, 256)
+#: The sign of each byte of folded text: letters have their own, other ASCII bytes are a space (0), and bytes of
+#: non-ASCII characters share the remaining 37.
+SIGNS = np.zeros(256, dtype=np.uint8)
+SIGNS[97:123] = np.arange(1, 27)
+SIGNS[128:] = 27 + np.arange(128) % 37
 
 
 def strings_of(raw: np.ndarray) -> np.ndarray:
-    """At each byte, the four folded bytes that end there as one number; spaces stand before the first."""
-    text = np.concatenate([np.full(ORDER - 1, 32, np.uint8), LETTERS[fold(raw)]]).astype(np.uint32)
+    """At each byte, the four signs that end there as one number; spaces stand before the first."""
+    text = np.concatenate([np.zeros(ORDER - 1, np.uint8), SIGNS[fold(raw)]]).astype(np.uint32)
     out = np.zeros(len(raw), dtype=np.uint32)
     for k in range(ORDER):
-        out = (out << np.uint32(8)) | text[k:k + len(raw)]
+        out = (out << np.uint32(SIGN_BITS)) | text[k:k + len(raw)]
     return out
 
 
-def log_ratios(strings: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Per string, log P(last byte | the others, toxic) - log P(last byte | the others, ordinary)."""
-    shorter, which = np.unique(strings & np.uint32((1 << 8 * (ORDER - 1)) - 1), return_inverse=True)
-    continuations = np.bincount(which).astype(float)
-    _, start = np.unique(shorter >> np.uint32(8), return_inverse=True)
-    shared = (continuations / np.bincount(start, continuations)[start])[which]
-    _, context = np.unique(strings >> np.uint32(8), return_inverse=True)
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """(string, ratio) for counts (string, toxic, ordinary): log P(last sign | the others) of toxic minus ordinary text.
+
+    ``shared`` is the lower order: how many signs precede the shorter string, against all that end a string of its start.
+    """
+    sign = 1 << SIGN_BITS
+    rows = counts.withColumns({"context": F.expr(f"string div {sign}"), "shorter": F.expr(f"string % {sign ** (ORDER - 1)}")})
+    # A window holds at most as many rows as there are signs, or one row per shorter string.
+    shorter = rows.groupBy("shorter").agg(F.count("*").alias("before")).withColumn(
+        "shared", F.col("before") / F.sum("before").over(Window.partitionBy(F.expr(f"shorter div {sign}"))))
+    own, probability = Window.partitionBy("context"), {}
+    for label in ("toxic", "ordinary"):
+        total, kinds = F.sum(label).over(own), F.sum((F.col(label) > 0).cast("int")).over(own)
+        probability[label] = F.when(total > 0, (F.greatest(F.col(label) - DISCOUNT, F.lit(0)) + DISCOUNT * kinds * F.col("shared"))
+                                    / total).otherwise(F.col("shared"))
+    return rows.join(shorter, "shorter").select(
+        F.col("string").cast("int").alias("string"),
+        (F.log(probability["toxic"]) - F.log(probability["ordinary"])).cast("float").alias("ratio"))
 
-    def probability(counts: np.ndarray) -> np.ndarray:
-        total = np.bincount(context, counts)[context]
-        kinds = np.bincount(context, counts > 0)[context]
-        own = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * shared) / np.maximum(total, 1)
-        return np.where(total > 0, own, shared)
 
-    return np.log(probability(toxic)) - np.log(probability(ordinary))
+def packed(table: np.ndarray) -> bytes:
+    """The table for the way to other machines; most strings never occur, so it shrinks to the size of the rest."""
+    return zlib.compress(table.tobytes(), 1)
 
 
-def slot(strings: np.ndarray) -> np.ndarray:
-    return (strings * np.uint32(0x9E3779B1)) >> np.uint32(32 - 22)
+@lru_cache(maxsize=1)
+def unpacked(table: bytes) -> np.ndarray:
+    """The table again; a Python worker keeps the last one."""
+    return np.frombuffer(zlib.decompress(table), np.float32)
 
 
 def evidence(table: np.ndarray, texts: pa.Array) -> np.ndarray:
     """Per text: mean log ratio of the whole text, of its worst windows, and of the worst window."""
     raw, offsets = text_buffers(texts)
-    sums = np.concatenate([[0.0], np.cumsum(table[slot(strings_of(raw))], dtype=np.float64)])
+    sums = np.concatenate([[0.0], np.cumsum(table[strings_of(raw)], dtype=np.float64)])
     out = np.zeros((len(texts), 3))
     for i, (start, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
         if end == start:
@@ -101,13 +116,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    table: np.ndarray  # log ratio per hashed string
+    table: bytes  # packed log ratio of every string of four signs
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        x = (evidence(self.table, texts) - self.centre) / self.spread
+        x = (evidence(unpacked(self.table), texts) - self.centre) / self.spread
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -30, 30)))
 
 
@@ -150,18 +165,17 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         "toxic in (0, 1) and text is not null")
     aside = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     counts = (known.filter(~aside).mapInArrow(_count_strings, "string long, toxic long, ordinary long")
-              .groupBy("string").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-              .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "string").limit(MOST_STRINGS).toArrow())
-    table = np.zeros(SLOTS, dtype=np.float32)
-    if len(counts):
-        strings = counts["string"].to_numpy().astype(np.uint32)
-        ratios = log_ratios(strings, counts["toxic"].to_numpy(), counts["ordinary"].to_numpy())
-        table[slot(strings)[::-1]] = ratios[::-1]  # of two strings in a slot the more frequent one stays
+              .groupBy("string").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    counts = Scratch(labelled.sparkSession, "toxicity").write(counts, "strings")
+    table = np.zeros(1 << SIGN_BITS * ORDER, dtype=np.float32)
+    ratios = log_ratios(counts).toArrow()
+    table[ratios["string"].to_numpy()] = ratios["ratio"].to_numpy()
+    table = packed(table)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = evidence(table, part.column("text"))
+                found = evidence(unpacked(table), part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("toxic"), *(pa.array(found[:, k]) for k in range(3))], names=["toxic", "a", "b", "c"])
 

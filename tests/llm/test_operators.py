@@ -48,7 +48,12 @@ def docs(spark, corpus):
     return spark.createDataFrame(corpus, COLUMNS).repartition(5)
 
 
-def test_repeated_strings_equal_brute_force(docs, corpus):
+def test_repeated_strings_equal_brute_force(spark, docs, corpus):
+    # A text longer than a slice repeats a passage around its first cut, as does another text.
+    long = prose(random.Random(4), 32_000)
+    passage = long[repeated_text.SLICE - 900:repeated_text.SLICE + 700]
+    corpus = [*corpus, (1000, long, "en", "a"), (1001, f"{passage} and {long[:50]}", "en", "a"), (1002, f"{passage[300:]}!", "en", "a")]
+    docs = docs.union(spark.createDataFrame(corpus[-3:], COLUMNS))
     seen, texts = Counter(), {i: (t or "").encode() for i, t, _, _ in corpus}
     for raw in texts.values():
         seen.update(raw[p:p + 400] for p in range(len(raw) - 399))
@@ -268,6 +273,44 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert not {r["surrogate"] for r in found} & {r["value"] for r in found}
 
 
+def test_all_numbers_of_a_length_get_surrogates(spark):
+    from flatwatch.llm.scratch import Scratch
+
+    # Every number of five digits that starts with 7 is an entity here, so none is free.
+    numbers = spark.range(70_000, 80_000).selectExpr("'phone' as kind", "string(id) as value")
+    found = surrogates.assign_surrogates(numbers, "k", Scratch(spark, "test")).collect()
+    assert {r["surrogate"] for r in found} == {r["value"] for r in found} and len(found) == 10_000
+    assert sum(r["surrogate"] == r["value"] for r in found) < 20
+
+
+def test_long_texts_of_one_pattern_are_searched(spark):
+    # The addresses and names are made up for the test.
+    texts = ["x@" + "ab." * 300_000 + "com", "." * 1_000_000, "12-" * 300_000, "7" * 1_000_000, "Mr. " * 250_000,
+             "Anna " * 200_000, "Mr. A" + "-bc" * 300_000, "a@b." * 250_000, "1.2." * 250_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert surrogates.replace_personal_data(table, "secret").selectExpr("count(text)").first()[0] == len(texts)
+
+
+def test_toxicity_ratios_by_definition(spark):
+    rng = random.Random(5)
+    base = 1 << toxicity.SIGN_BITS
+    counts = {sum(rng.randrange(3) * base ** k for k in range(4)): (rng.randrange(4), 1 + rng.randrange(4)) for _ in range(50)}
+    found = toxicity.log_ratios(spark.createDataFrame([(s, *c) for s, c in counts.items()], "string long, toxic long, ordinary long"))
+
+    def probability(string: int, label: int) -> float:
+        shorter = string % base ** 3
+        before = sum(s % base ** 3 == shorter for s in counts)
+        shared = before / sum(s % base ** 3 // base == shorter // base for s in counts)
+        around = [c[label] for s, c in counts.items() if s // base == string // base]
+        if not sum(around):
+            return shared
+        freed = toxicity.DISCOUNT * sum(c > 0 for c in around)
+        return (max(counts[string][label] - toxicity.DISCOUNT, 0) + freed * shared) / sum(around)
+
+    for r in found.collect():
+        assert r["ratio"] == pytest.approx(np.log(probability(r["string"], 0) / probability(r["string"], 1)), abs=1e-4)
+
+
 @pytest.fixture(scope="module")
 def labelled(small_dir, spark):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
