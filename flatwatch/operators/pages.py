@@ -61,7 +61,7 @@ def search_page_urls(captures: DataFrame, pages: int = PAGES_PER_CRAWL, rules: l
 
 
 # One pass from the left, so that a comment sign inside a script, or the other way round, opens nothing.
-_NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
+NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
 # Attributes before href are skipped one by one; a quoted value may hold any sign, '>' included.
 _ANCHOR_HREF = (r"""(?is)<a(?:[\s/]+(?!href[\s=])[^\s=>/"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?)*+"""
                 r"""[\s/]+href\s*=\s*("[^"]*"|'[^']*')""")
@@ -92,7 +92,7 @@ def extract_links(captures: DataFrame) -> DataFrame:
     do not count; all of it is regular expressions evaluated in the JVM.
     """
     pages = search_captures(captures).filter(F.col("body").isNotNull())
-    clean = F.regexp_replace("body", _NOT_MARKUP, "")
+    clean = F.regexp_replace("body", NOT_MARKUP, "")
     quoted = F.regexp_extract_all(clean, F.lit(_ANCHOR_HREF), 1)
     exploded = pages.select("capture_id", "crawl_id", "portal", "page_no", "url",
                             F.posexplode(quoted).alias("pos", "quoted"))

@@ -167,13 +167,14 @@ def parse_outcomes(captures: DataFrame, chosen: DataFrame) -> DataFrame:
     return html_rows.unionByName(api.select("capture_id", "url", "ad_title", "ad_text", "error"))
 
 
-def new_listings(spark: SparkSession, captures: DataFrame, raw: DataFrame,
-                 as_of: datetime) -> tuple[DataFrame, DataFrame]:
+def new_listings(spark: SparkSession, captures: DataFrame, raw: DataFrame, as_of: datetime,
+                 above: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(new raw rows, rejected captures with reasons) for one batch of captures.
 
     The parse outcome of the chosen captures is written once below the
     shared folder; accepted rows and rejections branch from that copy, so
-    no page is parsed twice.
+    no page is parsed twice.  New ids lie ``above`` the given one, by default
+    the greatest of ``raw``.
     """
     candidates = frontier(captures, raw).select("portal", "url")
     chosen = write_table(candidate_captures(captures, candidates), run_dir(spark, "ingest_chosen"))
@@ -183,14 +184,16 @@ def new_listings(spark: SparkSession, captures: DataFrame, raw: DataFrame,
         F.col("url").alias("listing_url"), F.col("portal").alias("source_portal"), "ad_title", "ad_text",
         F.lit(True).alias("is_active"), F.lit(as_of).cast("timestamp_ntz").alias("ingested_at"),
     )
-    stamped = assign_ids(rows, ["source_portal", "listing_url"], max_id(raw, "listing_id"), "listing_id")
+    above = max_id(raw, "listing_id") if above is None else above
+    stamped = assign_ids(rows, ["source_portal", "listing_url"], above, "listing_id")
     rejected = outcomes.filter(F.col("error").isNotNull()).select("capture_id", "url", F.col("error").alias("reason"))
     return stamped.select("listing_url", "source_portal", "ad_title", "ad_text", "is_active", "ingested_at",
                           "listing_id"), rejected
 
 
 def ingest_portal_listings(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF,
-                           store: ListingStore | None = None) -> DataFrame:
+                           store: ListingStore | None = None, above: int | None = None,
+                           batch: str | None = None) -> DataFrame:
     """New raw listings from one batch of captures, appended to the raw table.
 
     Rejected captures are logged with their reason.  A URL already stored
@@ -198,8 +201,8 @@ def ingest_portal_listings(spark: SparkSession, data_dir: str, as_of: datetime =
     """
     store = store or ListingStore.fresh(spark, data_dir, "ingest_portal_listings")
     raw = store.raw_log.read()
-    rows, rejected = new_listings(spark, store.tables.captured_pages, raw, as_of)
-    batch = f"ingest-{as_of.isoformat()}"
+    rows, rejected = new_listings(spark, store.tables.captured_pages, raw, as_of, above)
+    batch = batch or f"ingest-{as_of.isoformat()}"
     store.rejected_captures.append(rejected, batch)
     appended = store.raw_log.append_if_absent(rows.select(*RAW_COLUMNS), ["source_portal", "listing_url"], batch)
     return appended.select("listing_url", "source_portal", "ad_title", "ad_text", "is_active", "ingested_at",

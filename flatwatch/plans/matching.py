@@ -9,6 +9,7 @@ never read by it.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from datetime import datetime
 
@@ -24,6 +25,8 @@ from flatwatch.session import run_dir, shared_dir
 from flatwatch.sources.store import AppendOnlyTable, publish_table, read_published, write_table
 from flatwatch.sources.tables import Tables, scan_table
 
+log = logging.getLogger(__name__)
+
 MATCH_INPUTS = ["raw_ads", "ad_attributes", "trackers"]
 
 
@@ -52,8 +55,10 @@ def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.normalize_strings(t.raw_ads, t.ad_attributes)
 
 
-def deduplicated(t: Tables, extra: list[str] | None = None, raw: DataFrame | None = None) -> DataFrame:
-    return cleaning.dedup_listings(cleaning.enrich_listings(t.raw_ads if raw is None else raw, t.ad_attributes), extra)
+def deduplicated(t: Tables, extra: list[str] | None = None, raw: DataFrame | None = None,
+                 attributes: DataFrame | None = None) -> DataFrame:
+    return cleaning.dedup_listings(cleaning.enrich_listings(
+        t.raw_ads if raw is None else raw, t.ad_attributes if attributes is None else attributes), extra)
 
 
 def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +81,11 @@ def clean_trackers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trackers.clean_trackers(scan_table(spark, data_dir, "trackers"))
 
 
-def tracker_matches(t: Tables, strict: bool = False, tracker_filter=None, raw: DataFrame | None = None) -> DataFrame:
-    """All (listing, tracker) matches of the stored tables, or of a newer state of the raw listings, lazily."""
+def tracker_matches(t: Tables, strict: bool = False, tracker_filter=None, raw: DataFrame | None = None,
+                    attributes: DataFrame | None = None) -> DataFrame:
+    """All (listing, tracker) matches of the stored tables, or of a newer state of listings and attributes, lazily."""
     extra = matching.STRICT_LISTING_COLUMNS if strict else None
-    listings = deduplicated(t, extra, raw)
+    listings = deduplicated(t, extra, raw, attributes)
     clean = trackers.clean_trackers(t.trackers)
     if tracker_filter is not None:
         clean = clean.filter(tracker_filter)
@@ -87,12 +93,17 @@ def tracker_matches(t: Tables, strict: bool = False, tracker_filter=None, raw: D
 
 
 def gate_inputs(t: Tables) -> DataFrame:
-    """Quality checks whose tested table is one of the match inputs; raises on failure."""
-    tables = {name: t[name] for name in MATCH_INPUTS}
-    rels = [r for r in quality.RELATIONSHIPS if r[0] in MATCH_INPUTS and r[2] in MATCH_INPUTS]
+    """Quality checks of the match inputs: a NULL or repeated key raises, keys without a parent row are only logged."""
+    tables = {name: t[name] for name in [*MATCH_INPUTS, "customers"]}
+    rels = [r for r in quality.RELATIONSHIPS if r[0] in MATCH_INPUTS and r[2] in tables]
     filled = {k: v for k, v in quality.FILLED.items() if k in MATCH_INPUTS}
     unique = {k: v for k, v in quality.UNIQUE_COLUMNS.items() if k in MATCH_INPUTS}
-    return quality.enforce(quality.quality_report(tables, filled, unique, rels))
+    report = write_table(quality.quality_report(tables, filled, unique, rels), run_dir(t.spark, "match_gate"))
+    orphans = F.col("test").startswith("relationships_")
+    for check in report.filter(orphans & (F.col("failures") > 0)).collect():  # one row per declared relation at most
+        log.warning("%s: %d rows without a parent", check["test"], check["failures"])
+    quality.enforce(report.filter(~orphans))
+    return report
 
 
 def rebuild_tracker_matches(spark: SparkSession, data_dir: str, publish_to: str | None = None) -> DataFrame:

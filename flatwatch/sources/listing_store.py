@@ -27,6 +27,13 @@ DIGEST_SCHEMA = T.StructType([
     T.StructField("listing_urls", T.ArrayType(STR)),
     T.StructField("body_html", STR),
 ])
+ALERT_SCHEMA = T.StructType([
+    T.StructField("tracker_id", T.LongType()),
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("listing_url", STR),
+    T.StructField("newly_analysed", T.BooleanType()),
+])
+JOURNAL_SCHEMA = T.StructType([T.StructField("cycle", T.LongType()), T.StructField("step", STR)])
 CHAT_SCHEMA = T.StructType([T.StructField("channel", STR), T.StructField("message", STR)])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -66,7 +73,9 @@ class ListingStore:
         self.ledger_log = table("notifications", TABLES["notifications"], t.notifications)
         self.tombstones = table("deactivations", TOMBSTONE_SCHEMA)
         self.history = table("run_history", HISTORY_SCHEMA)
+        self.alerts = table("alerts", ALERT_SCHEMA)
         self.outbox = table("outbox", DIGEST_SCHEMA)
+        self.journal = table("journal", JOURNAL_SCHEMA)
         self.chat = table("chat", CHAT_SCHEMA)
         self.quarantine = table("quarantine", QUARANTINE_SCHEMA)
         self.rejected_captures = table("rejected_captures", REJECTED_CAPTURE_SCHEMA)

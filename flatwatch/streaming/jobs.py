@@ -11,6 +11,7 @@ forgotten, so late rows are simply handled by the batch they arrive in.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,14 @@ from flatwatch.operators import alerts, cleaning, matching, reports, trackers
 from flatwatch.plans import extraction as extraction_plan
 from flatwatch.plans import ingest
 from flatwatch.schemas import TABLES
+from flatwatch.session import run_dir
 from flatwatch.sources.listing_store import ListingStore
-from flatwatch.sources.store import AppendOnlyTable
+from flatwatch.sources.store import AppendOnlyTable, publish_table, write_table
 from flatwatch.sources.tables import Tables, is_folder, table_path
 
+#: The midnights whose summaries are kept.
+SUMMARY_DAYS = [datetime(2024, 1, 2) + timedelta(days=n) for n in range(30)]
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("tracker_id", T.LongType()),
     T.StructField("listing_id", T.LongType()),
@@ -73,44 +78,75 @@ def stream_load_run_history(spark: SparkSession, data_dir: str, store: ListingSt
 # ---------------------------------------------------------------- ingest
 
 
+class CrawlState:
+    """What the ingest stream keeps of the pages it has read: narrow tables, without page bodies."""
+
+    def __init__(self, store: ListingStore):
+        def table(name: str, schema: T.StructType | str) -> AppendOnlyTable:
+            schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            return AppendOnlyTable(store.spark, f"{store.store_dir}/{name}", schema)
+
+        self.captures = table("captures", TABLES["captured_pages"])
+        self.links = table("links", "capture_id long, crawl_id long, portal string, page_no int, position int, url string")
+        self.pages = table("pages", "capture_id long, url string, ad_title string, ad_text string, error string")
+        self.frontier = table("frontier", "portal string, url string")
+
+    def add(self, batch: DataFrame, batch_id: str) -> None:
+        """Read each page once, when it arrives: search pages for links, the others for their listing."""
+        self.links.append(ingest.listing_links(batch), batch_id)
+        self.pages.append(ingest.parse_outcomes(batch, batch.filter("kind in ('detail', 'api')")), batch_id)
+        self.captures.append(batch.withColumn("body", F.lit(None).cast("string")), batch_id)
+
+    def judge(self, crawls: DataFrame, judged_raw: DataFrame, wait_for_gaps: bool, batch_id: str) -> None:
+        """Add the links that the given crawls (crawl_id) visit before they stop."""
+        captures = self.captures.read().join(crawls, "crawl_id", "left_semi")
+        if wait_for_gaps:
+            captures = ingest.pages.judgeable_captures(captures)
+        links = self.links.read().join(captures.select("capture_id"), "capture_id", "left_semi")
+        kept = ingest.pages.crawl_cutoff(ingest.pages.seen_ratio(captures, links, judged_raw))
+        self.frontier.append(ingest.pages.discover_new_links(kept, links, judged_raw).select("portal", "url"), batch_id)
+
+
 def stream_ingest_portal_listings(spark: SparkSession, data_dir: str,
                                   store: ListingStore | None = None) -> DataFrame:
     """New raw listings as captures stream in; each URL is stored once per portal.
 
-    Captures are logged to the store as they arrive.  Every batch judges the
-    crawls seen so far against the stored listings (crawl stops against the
-    handed-over table, exclusions against everything stored), so a detail
-    page arriving after its search page is still used.
+    A batch reads its own pages, judges only the crawls that it adds a page to,
+    and stores listings whose link and page have both arrived, in either order.
+    A page waits for the pages before it in its crawl.  Once no more input is
+    there, crawls with missing pages are judged by the pages they have.
     """
     store = store or ListingStore.fresh(spark, data_dir, "stream_ingest_portal_listings")
-    capture_log = AppendOnlyTable(spark, f"{store.store_dir}/captures", TABLES["captured_pages"])
-    base_raw = store.tables.raw_ads
+    state, base_raw = CrawlState(store), store.tables.raw_ads
+
+    def store_listings(batch_id: str) -> None:
+        stored, captures = store.raw_log.read(), state.captures.read()
+        candidates = state.frontier.read().distinct().join(
+            ingest.pages.stored_links(stored), ["portal", "url"], "left_anti")
+        chosen = write_table(ingest.candidate_captures(captures, candidates), run_dir(spark, "stream_chosen"))
+        pages = chosen.join(state.pages.read().drop("url"), "capture_id")
+        rows = pages.filter("error is null").select(
+            F.col("url").alias("listing_url"), F.col("portal").alias("source_portal"), "ad_title", "ad_text",
+            F.lit(True).alias("is_active"), F.current_timestamp().cast("timestamp_ntz").alias("ingested_at"))
+        stamped = assign_ids(rows, ["source_portal", "listing_url"], max_id(stored, "listing_id"), "listing_id")
+        store.rejected_captures.append_if_absent(
+            pages.filter("error is not null").select("capture_id", "url", F.col("error").alias("reason")),
+            ["capture_id"], batch_id)
+        store.raw_log.append_if_absent(stamped, ["source_portal", "listing_url"], batch_id)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch_id = f"ingest-stream-{epoch}"
-        capture_log.append(batch, batch_id)
-        captures = ingest.pages.judgeable_captures(capture_log.read())
-        stored = store.raw_log.read()
-        links = ingest.listing_links(captures)
-        kept = ingest.pages.crawl_cutoff(ingest.pages.seen_ratio(captures, links, base_raw))
-        candidates = ingest.pages.discover_new_links(kept, links, stored).select("portal", "url")
-        chosen = ingest.candidate_captures(captures, candidates)
-        outcomes = ingest.parse_outcomes(captures, chosen).cache()
-        accepted = outcomes.filter(F.col("error").isNull()).select("capture_id", "ad_title", "ad_text")
-        rows = chosen.join(accepted, "capture_id").select(
-            F.col("url").alias("listing_url"), F.col("portal").alias("source_portal"), "ad_title", "ad_text",
-            F.lit(True).alias("is_active"), F.current_timestamp().cast("timestamp_ntz").alias("ingested_at"),
-        )
-        stamped = assign_ids(rows, ["source_portal", "listing_url"], max_id(stored, "listing_id"), "listing_id")
-        store.rejected_captures.append(
-            outcomes.filter(F.col("error").isNotNull()).select("capture_id", "url", F.col("error").alias("reason")),
-            batch_id,
-        )
-        store.raw_log.append_if_absent(stamped.select(*TABLES["raw_ads"].names), ["source_portal", "listing_url"],
-                                       batch_id)
-        outcomes.unpersist()
+        state.add(batch, batch_id)
+        state.judge(batch.select("crawl_id").filter("crawl_id is not null").distinct(), base_raw, True, batch_id)
+        store_listings(batch_id)
 
     run_available(table_stream(spark, data_dir, "captured_pages"), handle, f"{store.store_dir}/checkpoints/ingest")
+    searched = state.captures.delta().filter("kind = 'search'")
+    batches = searched.select("batch_id").distinct().count()
+    waiting = searched.join(ingest.pages.judgeable_captures(searched), "capture_id", "left_anti")
+    # The id names the input read so far, so that a restart without new input repeats nothing.
+    state.judge(waiting.select("crawl_id").distinct(), base_raw, False, f"ingest-gaps-{batches}")
+    store_listings(f"ingest-gaps-{batches}")
     return store.raw_log.delta().select("listing_url", "source_portal", "ad_title", "ad_text", "is_active",
                                         "ingested_at", "listing_id")
 
@@ -187,3 +223,47 @@ def stream_tracker_alerts(spark: SparkSession, data_dir: str, store: ListingStor
     run_available(table_stream(spark, data_dir, "ad_attributes"), handle, f"{store.store_dir}/checkpoints/alerts")
     return emitted.read()
 
+
+
+# ---------------------------------------------------------------- daily summary
+
+
+def stream_daily_summary(spark: SparkSession, data_dir: str, days: list[datetime] = SUMMARY_DAYS,
+                         store: ListingStore | None = None) -> DataFrame:
+    """The daily summary of each instant in ``days``, kept current as raw listings and ledger rows stream in.
+
+    Only counts are kept: rows per window and portal, rows per window, and each
+    tracker once per window, which makes the distinct counts exact.  A row goes to every window
+    that holds it, however late it arrives, and a batch adds its counts under
+    its own id, so that a replay adds nothing.  The summaries are published
+    after every batch.
+    """
+    store = store or ListingStore.fresh(spark, data_dir, "stream_daily_summary")
+
+    def table(name: str, columns: str) -> AppendOnlyTable:
+        return AppendOnlyTable(spark, f"{store.store_dir}/{name}", T.StructType.fromDDL(columns))
+
+    ingested = table("listings_per_window", "as_of timestamp_ntz, source_portal string, n long")
+    sent = table("sent_per_window", "as_of timestamp_ntz, n long")
+    notified = table("trackers_per_window", "as_of timestamp_ntz, tracker_id long")
+    path = f"{store.store_dir}/published/daily_summaries"
+
+    def publish() -> DataFrame:
+        return publish_table(reports.summaries_of_counts(spark, days, ingested.read(), notified.read(), sent.read()), path)
+
+    def add_listings(batch: DataFrame, epoch: int) -> None:
+        rows = reports.per_window(batch, "ingested_at", days)
+        ingested.append(rows.groupBy("as_of", "source_portal").agg(F.count("*").alias("n")), f"listings-{epoch}")
+        publish()
+
+    def add_ledger(batch: DataFrame, epoch: int) -> None:
+        # One row per window and tracker carries the count, so a hot tracker is summed before the shuffle.
+        counts = write_table(reports.per_window(batch, "sent_at", days).groupBy("as_of", "tracker_id").agg(
+            F.count("*").alias("n")), run_dir(spark, "summary_batch"))
+        notified.append_if_absent(counts.select("as_of", "tracker_id"), ["as_of", "tracker_id"], f"ledger-{epoch}")
+        sent.append(counts.groupBy("as_of").agg(F.sum("n").alias("n")), f"ledger-{epoch}")
+        publish()
+
+    run_available(table_stream(spark, data_dir, "raw_ads"), add_listings, f"{store.store_dir}/checkpoints/summary-listings")
+    run_available(table_stream(spark, data_dir, "notifications"), add_ledger, f"{store.store_dir}/checkpoints/summary-ledger")
+    return publish()

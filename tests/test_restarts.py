@@ -171,3 +171,27 @@ def test_price_quartiles_per_group(spark):
     from flatwatch.operators.reports import price_per_m2
 
     assert [tuple(r) for r in price_per_m2(table).collect()] == [("brod", None, "2+kk", 5, 20.0, 30.0, 50.0)]
+
+
+@pytest.mark.parametrize("failing", [None, "raw_log", "attribute_log", "tombstones", "alerts", "outbox", "ledger_log"])
+def test_alert_cycle_survives_a_crash_and_sends_nothing_twice(spark, small_dir, monkeypatch, failing):
+    from flatwatch.plans.cycle import run_alert_cycle
+
+    store = ListingStore.fresh(spark, small_dir, "test-cycle")
+    if failing:
+        with monkeypatch.context() as broken:
+            def crash(*_args, **_kw):
+                raise OSError("lost")
+
+            broken.setattr(getattr(store, failing), "append", crash)
+            with pytest.raises(OSError):
+                run_alert_cycle(spark, small_dir, store=store)
+    sent = run_alert_cycle(spark, small_dir, store=store)
+    assert sent.count() == store.alerts.read().select("tracker_id", "listing_url").distinct().count() > 0
+    assert {r["newly_analysed"] for r in sent.select("newly_analysed").distinct().collect()} == {True, False}
+    ledger = store.ledger_log.delta()
+    assert ledger.count() == ledger.select("tracker_id", "listing_id").distinct().count() == store.alerts.read().count()
+    added = store.raw_log.delta()
+    assert added.count() == added.select("source_portal", "listing_url").distinct().count() > 0
+    if failing in (None, "ledger_log"):
+        assert run_alert_cycle(spark, small_dir, store=ListingStore(spark, small_dir, store.store_dir)).collect() == []
