@@ -207,5 +207,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFra
 
 def drop_leaks(docs: DataFrame, items: DataFrame, size: int = WINDOW, least_share: float = LEAST_SHARE) -> DataFrame:
     """``docs`` without those that hold ``least_share`` of a benchmark item or more; rows without a doc_id stay."""
-    leaked = find_leaks(docs, items, size).filter(F.col("share") >= least_share).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"] == F.col("_leaked"), "left_anti")
+    leaked = find_leaks(docs, items, size).filter(F.col("share") >= least_share).select("doc_id").distinct()
+    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)

@@ -54,8 +54,9 @@ def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that hold a benchmark item, with the item and the share of it that was found."""
-    return decontamination.find_leaks(stored(spark, data_dir, "documents"), stored(spark, data_dir, "benchmark"))
+    """Documents that hold half of a benchmark item or more, with the item and the share that was found."""
+    found = decontamination.find_leaks(stored(spark, data_dir, "documents"), stored(spark, data_dir, "benchmark"))
+    return found.filter(F.col("share") >= decontamination.LEAST_SHARE)
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

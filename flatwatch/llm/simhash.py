@@ -177,5 +177,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     Rows that repeat a kept doc_id, and rows without a doc_id, are kept.
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    repeats = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_repeat")).distinct()
-    return docs.join(repeats, docs["doc_id"] == F.col("_repeat"), "left_anti")
+    repeats = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)

@@ -86,19 +86,25 @@ def best_of_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.nda
     return row[rank < k], column[rank < k], exact[rank < k]
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """One row per vec_id of (vec_id, dim, levels)."""
+    return rows.groupBy("vec_id").agg(F.min(F.struct("dim", "levels")).alias("first")).select("vec_id", "first.*")
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = SCALE) -> DataFrame:
     """(query_id, rank, vec_id, score): the k best of ``vectors`` for each row of ``queries``.
 
     Both have vec_id and embedding.  A query's own vec_id is no candidate, and
     vectors meet only those of their own length.  Scores are integers and
     exact; ties go to the smaller vec_id, and a query with fewer candidates
-    gets all of them.  Queries and candidates meet block by block, so a task
+    gets all of them.  Rows that share a vec_id count once, with the first of
+    their vectors in order of length and bytes.  Queries and candidates meet block by block, so a task
     holds one block of each and every block returns k rows per query.
     """
     spark = vectors.sparkSession
     root = run_dir(spark, "vector-search")
-    candidates = write_table(quantised(vectors, scale), f"{root}/candidates")
-    asked = write_table(quantised(queries, scale), f"{root}/queries")
+    candidates = write_table(one_per_id(quantised(vectors, scale)), f"{root}/candidates")
+    asked = write_table(one_per_id(quantised(queries, scale)), f"{root}/queries")
     q_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     c_blocks = max(1, -(-candidates.count() // CANDIDATE_BLOCK))
 

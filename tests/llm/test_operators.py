@@ -141,8 +141,9 @@ def test_vector_search_equals_brute_force(spark):
         assert best == [(i, scores[i]) for i in order]
 
 
-def test_few_candidates_are_all_returned(spark):
-    table = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [1.0])], "vec_id long, embedding array<float>")
+def test_few_candidates_are_all_returned_once(spark):
+    rows = [(0, [1.0]), (1, [2.0]), (2, [1.0])]
+    table = spark.createDataFrame(rows + rows, "vec_id long, embedding array<float>")
     found = vector_search.top_k(table, table.filter("vec_id = 0"), 20).orderBy("rank").collect()
     assert [(r["vec_id"], r["score"]) for r in found] == [(1, 8192), (2, 4096)]
 
@@ -360,7 +361,7 @@ def test_odd_rows_and_empty_tables(spark, name):
     rows = [(None, "one two three", None, None), (1, None, "en", "a"), (1, None, "en", "a"), (2, "", "en", None),
             (3, "some words here " * 200, "de", "b"), (3, "some words here " * 200, "de", "b"), (4, "12 34", None, "b")]
     table = spark.createDataFrame(rows, COLUMNS)
-    for column in ("score", "row", "copies", "fp", "leaf", "text_key", "match", "drops", "size", "cut"):
+    for column in ("score", "row", "copies", "fp", "leaf", "text_key", "match", "drops", "size", "cut", "_repeat", "_leaked"):
         table = table.withColumn(column, F.lit(1))
     found = OPERATORS[name](table, spark).collect()
     assert len(found) == len(rows) if name in PER_ROW else len(found) > 0
