@@ -173,16 +173,17 @@ def test_price_quartiles_per_group(spark):
     assert [tuple(r) for r in price_per_m2(table).collect()] == [("brod", None, "2+kk", 5, 20.0, 30.0, 50.0)]
 
 
-@pytest.mark.parametrize("failing", [None, "raw_log", "attribute_log", "tombstones", "alerts", "outbox", "ledger_log"])
-def test_alert_cycle_survives_a_crash_and_sends_nothing_twice(spark, small_dir, monkeypatch, failing):
+def test_alert_cycle_survives_crashes_and_sends_nothing_twice(spark, small_dir, monkeypatch):
     from flatwatch.plans.cycle import run_alert_cycle
 
     store = ListingStore.fresh(spark, small_dir, "test-cycle")
-    if failing:
-        with monkeypatch.context() as broken:
-            def crash(*_args, **_kw):
-                raise OSError("lost")
 
+    def crash(*_args, **_kw):
+        raise OSError("lost")
+
+    # Each attempt gets one write further than the one before.
+    for failing in ("raw_log", "attribute_log", "tombstones", "alerts", "outbox", "ledger_log"):
+        with monkeypatch.context() as broken:
             broken.setattr(getattr(store, failing), "append", crash)
             with pytest.raises(OSError):
                 run_alert_cycle(spark, small_dir, store=store)
@@ -193,5 +194,56 @@ def test_alert_cycle_survives_a_crash_and_sends_nothing_twice(spark, small_dir,
     assert ledger.count() == ledger.select("tracker_id", "listing_id").distinct().count() == store.alerts.read().count()
     added = store.raw_log.delta()
     assert added.count() == added.select("source_portal", "listing_url").distinct().count() > 0
-    if failing in (None, "ledger_log"):
-        assert run_alert_cycle(spark, small_dir, store=ListingStore(spark, small_dir, store.store_dir)).collect() == []
+    assert run_alert_cycle(spark, small_dir, store=ListingStore(spark, small_dir, store.store_dir)).collect() == []
+
+
+def test_a_crawl_with_a_missing_page_is_ingested_like_in_batch(spark, folders, tmp_path, monkeypatch):
+    for name in ("raw_ads", "ad_attributes", "notifications"):
+        scan_table(spark, folders, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    captures = scan_table(spark, folders, "captured_pages").filter("kind != 'search' or page_no != 2")
+    captures.repartition(6).write.parquet(str(tmp_path / "captured_pages.parquet"))
+    whole = streams.table_stream
+    monkeypatch.setattr(streams, "table_stream", lambda s, d, n: whole(s, d, n, files_per_batch=3))
+    store, columns = ListingStore.fresh(spark, str(tmp_path), "test-gap"), ["listing_url", "source_portal", "ad_text"]
+    found = rows(streams.stream_ingest_portal_listings(spark, str(tmp_path), store).select(*columns))
+    assert found == rows(ingest.ingest_portal_listings(spark, str(tmp_path)).select(*columns)) and found
+    assert rows(streams.stream_ingest_portal_listings(spark, str(tmp_path), store).select(*columns)) == found
+
+
+def test_daily_summaries_of_streams_equal_batch(spark, folders, monkeypatch):
+    from flatwatch.operators.reports import daily_summary
+
+    whole, tables = streams.table_stream, Tables(spark, folders)
+    monkeypatch.setattr(streams, "table_stream", lambda s, d, n: whole(s, d, n, files_per_batch=3))
+    found = {r["summary_date"]: r for r in streams.stream_daily_summary(spark, folders).collect()}
+    assert len(found) == 30
+    for day in streams.SUMMARY_DAYS[::9]:
+        assert found[day.date()] == daily_summary(tables.raw_ads, tables.notifications, day).first()
+
+
+def test_digests_list_titled_links_in_order(spark):
+    from flatwatch.operators import alerts as operators
+
+    # The customer and the links are made up for the test.
+    unsent = spark.createDataFrame([(1, "https://x.example/b?a=1&b=2"), (1, "https://x.example/a"), (2, "https://x.example/a")],
+                                   "tracker_id long, listing_url string")
+    details = operators.listing_details(rows_of(spark, "raw_ads", [raw(5, url="https://x.example/a"), raw(7, url="https://x.example/a")]),
+                                        rows_of(spark, "ad_attributes", [attr(5, street="<Polní>", price=5_490_000), attr(7)]))
+    people = spark.createDataFrame([(1, "ann@x.example", "Ann & Co")], "tracker_id long, email string, first_name string")
+    digest, = operators.tracker_digests(unsent, details, people).collect()
+    assert digest["subject"] == "Found 2 new ads"
+    assert digest["listing_urls"] == ["https://x.example/a", "https://x.example/b?a=1&b=2"]
+    assert ('<li><a href="https://x.example/a">None - &lt;Polní&gt; - 2+kk - 54.00m2 - 5,490,000.00CZK</a></li>'
+            '<li><a href="https://x.example/b?a=1&amp;b=2">https://x.example/b?a=1&amp;b=2</a></li>') in digest["body_html"]
+    assert "Hi Ann &amp; Co," in digest["body_html"]
+
+
+def test_a_repost_under_a_sent_url_is_news_again(spark):
+    from flatwatch.operators import alerts as operators
+
+    stored = rows_of(spark, "raw_ads", [raw(1, url="u"), raw(2, url="u"), raw(3, url="v", active=False)])
+    matches = spark.createDataFrame([(1, "u", 9, 4), (2, "u", 9, 4), (3, "v", 9, 4)],
+                                    "listing_id long, listing_url string, customer_id long, tracker_id long")
+    ledger = operators.ledger_rows(matches.filter("listing_id = 1"), rows_of(spark, "notifications", []), streams.SUMMARY_DAYS[0])
+    assert [tuple(r) for r in operators.unsent_matches(matches, stored, ledger).collect()] == [(4, "u")]
+    assert operators.unsent_pairs(matches, stored, ledger).select("listing_id").collect()[0][0] == 2
