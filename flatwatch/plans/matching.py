@@ -92,6 +92,20 @@ def tracker_matches(t: Tables, strict: bool = False, tracker_filter=None, raw: D
     return matching.match_trackers(listings, clean, strict=strict)
 
 
+def replace_lost(t: Tables, matches: DataFrame, lost: DataFrame, raw: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The stored table ``matches`` once the listings in ``lost`` (listing_id) are gone from ``raw``.
+
+    The newest live copy of each one's property takes its place; only these
+    properties are matched again.
+    """
+    keys = cleaning.fold_columns(attributes.select("listing_id", *cleaning.DEDUP_KEY)).select(
+        "listing_id", F.xxhash64(*cleaning.DEDUP_KEY).alias("property"))
+    properties = keys.join(lost, "listing_id", "left_semi").select("property").distinct()
+    copies = keys.join(properties, "property", "left_semi").select("listing_id")
+    again = tracker_matches(t, raw=raw.join(copies, "listing_id", "left_semi"), attributes=attributes)
+    return matches.join(copies, "listing_id", "left_anti").unionByName(again.select(*matches.columns))
+
+
 def gate_inputs(t: Tables) -> DataFrame:
     """Quality checks of the match inputs: a NULL or repeated key raises, keys without a parent row are only logged."""
     tables = {name: t[name] for name in [*MATCH_INPUTS, "customers"]}
