@@ -131,3 +131,32 @@ def test_match_plan_has_no_cartesian_product(spark):
     out = matching.match_trackers(listings, trackers.clean_trackers(rows_of(spark, "trackers", [tracker(1)])))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_popular_streets_are_matched_in_pieces(spark, monkeypatch):
+    raws = [raw(i) for i in range(1, 31)]
+    attrs = [attr(i, street="Polní" if i % 3 else "Lesní", price=1_000_000 + i, floor=i % 5) for i in range(1, 31)]
+    trks = [tracker(t, prefs='{"streets": ["Polní", "Lesní"]}', max_floor=t % 4) for t in range(1, 13)]
+    whole = _match(spark, raws, attrs, trks)
+    strict = _match(spark, raws, attrs, trks, strict=True)
+    monkeypatch.setattr(matching, "broadcast_if_small", lambda df: df)
+    monkeypatch.setattr(matching.street_pieces, "__defaults__", (4,))
+    assert _match(spark, raws, attrs, trks) == whole and len(whole) == 30 // 5 * sum(t % 4 + 1 for t in range(1, 13))
+    assert _match(spark, raws, attrs, trks, strict=True) == strict
+    listings = rows_of(spark, "ad_attributes", attrs).selectExpr("listing_id", "'polni' AS street")
+    people = spark.range(12).selectExpr("id AS tracker_id", "'polni' AS street")
+    sides = matching.street_pieces(listings, people)
+    met = sides[0].join(sides[1], ["street", "l_piece", "t_piece"]).groupBy("l_piece", "t_piece").count().collect()
+    assert len(met) > 6 and sum(r["count"] for r in met) == 30 * 12
+
+
+def test_known_pairs_are_left_out_or_marked(spark):
+    listings = cleaning.dedup_listings(cleaning.enrich_listings(
+        rows_of(spark, "raw_ads", [raw(1), raw(2)]), rows_of(spark, "ad_attributes", [attr(1), attr(2, price=1)])))
+    clean = trackers.clean_trackers(rows_of(spark, "trackers", [tracker(1), tracker(2)]))
+    known = spark.createDataFrame([(1, 1), (1, 1), (2, 9)], "tracker_id long, listing_id long")
+    new = matching.match_trackers(listings, clean, known=known)
+    assert {(r.listing_id, r.tracker_id) for r in new.collect()} == {(1, 2), (2, 1), (2, 2)}
+    every = matching.match_trackers(listings, clean, known=known, mark_known=True)
+    assert {(r.listing_id, r.tracker_id) for r in every.filter("known").collect()} == {(1, 1)} and every.count() == 4
+    assert "Exchange hashpartitioning(tracker_id" not in new._jdf.queryExecution().executedPlan().toString()
