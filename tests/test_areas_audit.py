@@ -94,3 +94,21 @@ def test_orphan_attributes_do_not_stop_the_rebuild(spark, tmp_path):
     assert [tuple(r)[0] for r in found.collect()] == [1]
     checks = {r["test"]: r["failures"] for r in matching.gate_inputs(Tables(spark, str(tmp_path))).collect()}
     assert sum(n for test, n in checks.items() if test.startswith("relationships_")) == 2
+
+
+def test_a_point_meets_each_search_once(spark):
+    def square(x, y, side):
+        return [{"lat": y, "lon": x}, {"lat": y, "lon": x + side}, {"lat": y + side, "lon": x + side}, {"lat": y + side, "lon": x}]
+
+    # One search with a large and a small polygon, and one with the small polygon alone.
+    areas = rows_of(spark, "search_areas", [
+        {"search_id": 1, "polygon_id": 2, "ring": square(14.0, 50.0, 1.0)},
+        {"search_id": 1, "polygon_id": 1, "ring": square(14.5, 50.5, 0.01)},
+        {"search_id": 2, "polygon_id": 1, "ring": square(14.5, 50.5, 0.01)}])
+    points = spark.createDataFrame([(1, "a", 50.505, 14.505), (2, "b", 50.52, 14.505), (3, "c", 50.51, 14.51), (4, "d", 51.1, 14.5)],
+                                   "listing_id long, listing_url string, lat double, lon double")
+    found = geo.points_in_areas(points, areas)
+    assert {(r.search_id, r.listing_id, r.listing_url, tuple(r.polygon_ids)) for r in found.collect()} == {
+        (1, 1, "a", (1, 2)), (2, 1, "a", (1,)), (1, 2, "b", (2,)), (1, 3, "c", (1, 2)), (2, 3, "c", (1,))}
+    # The matches, of which there can be far more than points, are not gathered again.
+    assert "hashpartitioning(search_id" not in found._jdf.queryExecution().executedPlan().toString()
