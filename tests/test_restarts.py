@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import shutil
 
 import pytest
@@ -238,6 +239,25 @@ def test_digests_list_titled_links_in_order(spark):
     assert "Hi Ann &amp; Co," in digest["body_html"]
 
 
+def test_digests_look_links_up_after_the_matches_are_gathered(spark, smoke_dir):
+    from flatwatch.operators import alerts as operators
+
+    # The customer and the links are made up for the test; two listings share a URL.
+    stored = rows_of(spark, "raw_ads", [raw(5, url="https://x.example/b"), raw(6, url="https://x.example/a"),
+                                        raw(7, url="https://x.example/b")])
+    unsent = spark.createDataFrame([(1, 7), (1, 5), (1, 6), (2, 7)], "tracker_id long, listing_id long")
+    people = spark.createDataFrame([(1, "ann@x.example", "Ann"), (2, "bo@x.example", "Bo")],
+                                   "tracker_id long, email string, first_name string")
+    details = operators.listing_details(stored, rows_of(spark, "ad_attributes", [attr(5)]))
+    found = operators.tracker_digests(unsent, details, people, stored.select("listing_id", "listing_url")).collect()
+    assert {r["tracker_id"]: r["listing_urls"] for r in found} == {
+        1: ["https://x.example/a", "https://x.example/b"], 2: ["https://x.example/b"]}
+
+    plan = spark._jvm.PythonSQLUtils.explainString(alerts.tracker_digests(spark, smoke_dir)._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput[^:]*: (.*)", plan)
+    assert shuffled and not [x for x in shuffled if "tracker_id" in x and "listing_url" in x]
+
+
 def test_a_repost_under_a_sent_url_is_news_again(spark):
     from flatwatch.operators import alerts as operators
 
