@@ -258,6 +258,15 @@ def test_digests_look_links_up_after_the_matches_are_gathered(spark, smoke_dir):
     assert shuffled and not [x for x in shuffled if "tracker_id" in x and "listing_url" in x]
 
 
+def test_ledger_gets_the_digests_new_pairs_under_new_ids(spark):
+    from flatwatch.operators import alerts as operators
+
+    sent = spark.createDataFrame([(2, [7]), (1, [5, 6, 8])], "tracker_id long, listing_ids array<long>")
+    ledger = rows_of(spark, "notifications", [{"notification_id": 40, "tracker_id": 1, "listing_id": 6}])
+    found = operators.record_notifications(sent, ledger, streams.SUMMARY_DAYS[0]).collect()
+    assert sorted(r[:3] for r in found) == [(41, 1, 5), (42, 1, 8), (43, 2, 7)]
+
+
 def test_a_repost_under_a_sent_url_is_news_again(spark):
     from flatwatch.operators import alerts as operators
 
