@@ -267,6 +267,20 @@ def test_ledger_gets_the_digests_new_pairs_under_new_ids(spark):
     assert sorted(r[:3] for r in found) == [(41, 1, 5), (42, 1, 8), (43, 2, 7)]
 
 
+def test_files_of_long_rows_hold_few(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path / "t"), spark.range(1).schema)
+    assert len(table.append(spark.range(10).coalesce(1), "b", rows_per_file=4).inputFiles()) == 3
+
+
+def test_matches_are_sent_without_shuffling_them(spark, smoke_dir):
+    matches = spark.createDataFrame([(1, "u", 9, 500_000, False), (2, "v", 9, 500_000, True)],
+                                    "listing_id long, listing_url string, customer_id long, tracker_id long, known boolean")
+    news = alerts.to_send(ListingStore.fresh(spark, smoke_dir, "test-send"), matches)
+    assert [r["listing_id"] for r in news.collect()] == [1]
+    plan = spark._jvm.PythonSQLUtils.explainString(news._jdf.queryExecution(), "formatted")
+    assert not [x for x in re.findall(r"\(\d+\) Exchange\nInput[^:]*: (.*)", plan) if "listing_url" in x]
+
+
 def test_a_repost_under_a_sent_url_is_news_again(spark):
     from flatwatch.operators import alerts as operators
 
