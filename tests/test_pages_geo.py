@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
+
 from flatwatch.operators import geo, liveness, pages
 from flatwatch.schemas import TABLES
 from helpers import rows_of
@@ -31,6 +33,21 @@ def test_links_skip_scripts_and_resolve(spark):
     assert len(kept) == 2
 
 
+def test_links_are_decoded_once(spark):
+    links = pages.filter_listing_links(pages.extract_links(rows_of(spark, "captured_pages", [cap(1, "search", "")])))
+    plan = spark._jvm.PythonSQLUtils.explainString(links._jdf.queryExecution(), "simple")
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_pages_are_parsed_a_few_at_a_time(monkeypatch):
+    parse, parsed, n = pages.html.parse, [], 2 * pages.PAGES_AT_ONCE + 1
+    monkeypatch.setattr(pages.html, "parse", lambda body: parsed.append(body) or parse(body))
+    batch = pa.RecordBatch.from_pydict({"capture_id": range(n), "portal": ["domeo"] * n, "url": ["u"] * n, "body": ["<h1>T</h1>"] * n})
+    found = pages._parse_pages(iter([batch]))
+    assert next(found).num_rows == len(parsed) == pages.PAGES_AT_ONCE
+    assert sum(b.num_rows for b in found) == n - pages.PAGES_AT_ONCE
+
+
 def test_table_rows_put_header_cells_first(spark):
     body = "<h2>T</h2><div class='price-big'>1 Kč</div><table><tr><td>a</td><th>b</th></tr><tr></tr></table>"
     df = rows_of(spark, "captured_pages", [cap(1, "detail", body)])
