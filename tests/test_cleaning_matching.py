@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flatwatch.functions.text import fold, fold_element
 from flatwatch.operators import cleaning, matching, trackers
+from flatwatch.sources.store import publish_table
 from helpers import T0, attr, raw, rows_of, tracker
 
 
@@ -150,6 +151,24 @@ def test_popular_streets_are_matched_in_pieces(spark, monkeypatch):
     assert len(met) > 6 and sum(r["count"] for r in met) == 30 * 12
 
 
+def test_many_matches_take_little_room(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(matching, "broadcast_if_small", lambda df: df)
+    rng = random.Random(5)
+    raws = [raw(i) for i in range(1, 1501)]
+    attrs = [attr(i, price=rng.randrange(1_000_000, 9_000_000), area=rng.randrange(20, 150), floor=rng.randrange(9))
+             for i in range(1, 1501)]
+    trks = [tracker(t, customer_id=rng.randrange(10**6), max_price=Decimal(rng.randrange(2, 9) * 1_000_000),
+                    min_square_meters=Decimal(rng.randrange(2, 12) * 10), min_floor=rng.randrange(4)) for t in range(1, 801)]
+    listings = cleaning.dedup_listings(cleaning.enrich_listings(
+        rows_of(spark, "raw_ads", raws), rows_of(spark, "ad_attributes", attrs)))
+    pairs = matching.match_trackers(listings, trackers.clean_trackers(rows_of(spark, "trackers", trks)))
+    stored = publish_table(pairs, str(tmp_path / "matches"))
+    expected = sum(a["listing_price"] <= t["max_price"] and a["area_m2"] >= t["min_square_meters"]
+                   and a["floor_number"] >= t["min_floor"] for a in attrs for t in trks)
+    assert stored.count() == stored.distinct().count() == expected
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < expected  # bytes, pairs
+
+
 def test_known_pairs_are_left_out_or_marked(spark):
     listings = cleaning.dedup_listings(cleaning.enrich_listings(
         rows_of(spark, "raw_ads", [raw(1), raw(2)]), rows_of(spark, "ad_attributes", [attr(1), attr(2, price=1)])))
